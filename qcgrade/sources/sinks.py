@@ -34,6 +34,8 @@ CSV_WRITE_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -46,6 +48,8 @@ CSV_READ_OPTIONS = {
     "timestampFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
