@@ -84,6 +84,19 @@ def enrich_results(pending: DataFrame, activities: DataFrame, activity_groups: D
     return memberships(results_with_activity(pending, activities), activity_groups, policy)
 
 
+def membership_keys(members: DataFrame) -> DataFrame:
+    """Distinct memberships with `mn`, how many junction rows repeat each.
+
+    One row per (ResultID, ActGrpID, CharID); the other columns depend on the
+    result alone. Every grading stage reads this one aggregate, so Spark
+    shuffles the memberships once and reuses that exchange in every branch,
+    and repeated junction rows become a count instead of extra rows.
+    """
+    keys = ["ResultID", "ActGrpID", "CharID", "SubID", "ActivityID", "ActivityType",
+            "StartDateTime", "AgencyPREC"]
+    return members.groupBy(*keys).agg(F.count(F.lit(1)).alias("mn"))
+
+
 def qc_samples(members: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Memberships that are QC samples: typed, and not exactly a routine type."""
     return members.where(is_qc_sample(F.col("ActivityType"), policy))

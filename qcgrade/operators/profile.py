@@ -22,19 +22,25 @@ _LETTERS = ("a", "b", "c", "e")
 
 
 def membership_stats(members: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Counts per (ActGrpID, CharID, SubID) from which every profile figure derives."""
+    """Counts per (ActGrpID, CharID, SubID) from which every profile figure derives.
+
+    Accepts memberships, or distinct memberships weighted by their repeat
+    count `mn`.
+    """
     t, p = F.col("ActivityType"), F.col("AgencyPREC")
+    weight = F.col("mn") if "mn" in members.columns else F.lit(1)
+
+    def count(pred):
+        return F.sum(F.when(pred, weight).otherwise(0)).cast("bigint")
+
     qc = is_qc_sample(t, policy)
-    grade_counts = [
-        F.count_if(qc & (p == grade)).alias(f"n_qc_{letter}")
-        for letter, grade in zip(_LETTERS, policy.grades)
-    ]
+    grade_counts = [count(qc & (p == grade)).alias(f"n_qc_{letter}") for letter, grade in zip(_LETTERS, policy.grades)]
     return members.groupBy(*PROFILE_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(t.isNull()).alias("n_untyped"),
-        F.count_if(is_duplicate(t, policy)).alias("n_dup"),
-        F.count_if(qc).alias("n_qc"),
-        F.count_if(qc & p.isNull()).alias("n_qc_null"),
+        F.sum(weight).cast("bigint").alias("n_rows"),
+        count(t.isNull()).alias("n_untyped"),
+        count(is_duplicate(t, policy)).alias("n_dup"),
+        count(qc).alias("n_qc"),
+        count(qc & p.isNull()).alias("n_qc_null"),
         *grade_counts,
     )
 

@@ -23,30 +23,30 @@ def key_grade_counts(grades: DataFrame) -> DataFrame:
     return grades.groupBy(*GROUP_KEY, "group_grade").agg(F.count(F.lit(1)).alias("_gn"))
 
 
-def member_key_counts(members: DataFrame) -> DataFrame:
+def member_key_counts(member_keys: DataFrame) -> DataFrame:
     """Per result and group key: how many memberships (repeated junction rows count)."""
-    return members.groupBy("ResultID", *GROUP_KEY).agg(F.count(F.lit(1)).alias("_mn"))
+    return member_keys.select("ResultID", *GROUP_KEY, F.col("mn").alias("_mn"))
 
 
-def assign_group_grades(members: DataFrame, grades: DataFrame) -> DataFrame:
+def assign_group_grades(member_keys: DataFrame, grades: DataFrame) -> DataFrame:
     """Each membership key with every grade its group key received and how often (n)."""
-    joined = member_key_counts(members).join(key_grade_counts(grades), GROUP_KEY, "inner")
+    joined = member_key_counts(member_keys).join(key_grade_counts(grades), GROUP_KEY, "inner")
     return joined.select(
         "ResultID", *GROUP_KEY, "group_grade", (F.col("_mn") * F.col("_gn")).cast("bigint").alias("n")
     )
 
 
-def membership_counts(members: DataFrame) -> DataFrame:
+def membership_counts(member_keys: DataFrame) -> DataFrame:
     """k, the number of memberships of each pending result."""
-    return members.groupBy("ResultID").agg(F.count(F.lit(1)).cast("bigint").alias("k"))
+    return member_keys.groupBy("ResultID").agg(F.sum("mn").cast("bigint").alias("k"))
 
 
-def result_grade_lists(members: DataFrame, grades: DataFrame) -> DataFrame:
+def result_grade_lists(member_keys: DataFrame, grades: DataFrame) -> DataFrame:
     """Per result: k and the multiset of its group grades as (g, n) pairs."""
     key_lists = key_grade_counts(grades).groupBy(*GROUP_KEY).agg(
         F.collect_list(F.struct(F.col("group_grade").alias("g"), F.col("_gn").alias("n"))).alias("_kl")
     )
-    joined = member_key_counts(members).join(key_lists, GROUP_KEY, "inner")
+    joined = member_key_counts(member_keys).join(key_lists, GROUP_KEY, "inner")
     scaled = F.transform(
         "_kl", lambda x: F.struct(x["g"].alias("g"), (x["n"] * F.col("_mn")).cast("bigint").alias("n"))
     )

@@ -41,28 +41,36 @@ def mixed_group_keys(mixed: DataFrame) -> DataFrame:
     return mixed.groupBy(*GROUP_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("m"))
 
 
-def mixed_timeline(members: DataFrame, mixed: DataFrame,
-                   policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Memberships of mixed group keys, with m and a duplicate flag."""
+def mixed_timeline_keys(member_keys: DataFrame, mixed: DataFrame,
+                        policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Distinct memberships of mixed group keys, with repeat count mn, m and a duplicate flag."""
     keys = mixed_group_keys(mixed)
-    tl = members.join(keys, GROUP_KEY, "inner")
+    tl = member_keys.join(keys, GROUP_KEY, "inner")
     return tl.withColumn(
         "is_duplicate", F.coalesce(is_duplicate(F.col("ActivityType"), policy), F.lit(False))
-    ).select(*TIMELINE_COLUMNS)
+    ).select(*TIMELINE_COLUMNS, "mn")
+
+
+def mixed_timeline(timeline_keys: DataFrame) -> DataFrame:
+    """Memberships of mixed group keys, repeated junction rows repeated."""
+    return timeline_keys.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("mn").cast("int")))).select(
+        *TIMELINE_COLUMNS
+    )
 
 
 def qc_validity(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
                 max_copies: int | None = None) -> DataFrame:
     """Per duplicate copy of a mixed key: position, latest time, applicable_after.
 
+    `timeline` holds distinct memberships of mixed keys with their repeat
+    count `mn` (see `mixed_timeline_keys`).
+
     Each duplicate membership appears m times, copies adjacent, as the
     original job repeats it once per mixed submission of the key. With
     `max_copies` the copies are capped, which leaves the spread unchanged for
     caps of three or more.
     """
-    dups = timeline.where(F.col("is_duplicate")).groupBy(
-        *GROUP_KEY, "ActivityID", "ResultID", "StartDateTime", "AgencyPREC", "m"
-    ).agg(F.count(F.lit(1)).alias("_reps"))
+    dups = timeline.where(F.col("is_duplicate")).withColumnRenamed("mn", "_reps")
     copies = F.col("_reps") * F.col("m")
     if max_copies is not None:
         copies = F.least(copies, F.lit(max_copies).cast("bigint"))
@@ -99,6 +107,7 @@ def qc_validity(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
 
 
 def worst_grade_per_timestamp(timeline: DataFrame) -> DataFrame:
+    # Repeated memberships change neither the worst grade nor the distinct count.
     """Worst duplicate grade per mixed group key and time (null if a grade is null)."""
     return timeline.where(F.col("is_duplicate")).groupBy(*GROUP_KEY, "StartDateTime").agg(
         null_aware_max(F.col("AgencyPREC")).alias("worst_grade"),

@@ -5,10 +5,9 @@ location, and publishes each output as a new committed version (see
 `qcgrade.sources.sinks`): a rerun after a stop publishes one complete output
 and never mixes rows of two runs.
 
-The whole grading run materialises the membership table in the session's
-checkpoint directory. It has five readers in the plan, and writing it once to
-the shared folder cuts the lineage: a lost executor costs a re-read of that
-table instead of a rerun of the two large joins behind it.
+Grading runs materialise their distinct memberships in the session's
+checkpoint directory (see `GradingRun`), which cuts the lineage of the large
+joins before the many stages that read them.
 """
 
 from __future__ import annotations
@@ -46,13 +45,6 @@ class RunSummary:
         return json.dumps(self.__dict__, sort_keys=True)
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    """`df` written to the checkpoint directory when one is set, else unchanged."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
-
-
 def grade_and_export(spark: SparkSession, input_location: str, output_location: str) -> RunSummary:
     """The whole grading run: read, grade, flag for review and publish the review CSV.
 
@@ -60,7 +52,6 @@ def grade_and_export(spark: SparkSession, input_location: str, output_location:
     percentage and the tally of final grades) under `<output>/summary`.
     """
     run = GradingRun.from_location(spark, input_location)
-    run.members = _checkpointed(run.members)
     review_location = f"{output_location.rstrip('/')}/review"
     version = sinks.publish_csv(run.review, review_location)
     written = sinks.read_published_csv(spark, review_location, REVIEW_SCHEMA, version)
@@ -104,7 +95,6 @@ def export_review(spark: SparkSession, location: str) -> DataFrame:
 def export_review_reports(spark: SparkSession, input_location: str, output_location: str) -> dict[str, str]:
     """Publish the submission review rates and the memberships of clean groups as CSV."""
     run = GradingRun.from_location(spark, input_location)
-    run.members = _checkpointed(run.members)
     graded = reports.graded_memberships(run.review, run.members)
     rates = reports.submission_review_rate(graded, run.policy)
     clean = reports.clean_group_results(reports.clean_groups(reports.group_grade_rollup(graded, run.policy)),

@@ -92,7 +92,7 @@ def qc_validity(spark: SparkSession, location: str) -> DataFrame:
 
 def worst_grade_per_timestamp(spark: SparkSession, location: str) -> DataFrame:
     """Worst duplicate grade per mixed group key and sampling time."""
-    return spread.worst_grade_per_timestamp(_run(spark, location).timeline)
+    return spread.worst_grade_per_timestamp(_run(spark, location).timeline_keys)
 
 
 def spread_grades(spark: SparkSession, location: str) -> DataFrame:
@@ -158,7 +158,7 @@ def trace_group_timeline(spark: SparkSession, location: str, act_grp_id: str | N
         picked = validity.join(F.broadcast(chosen), profile.GROUP_KEY, "left_semi")
     else:
         picked = validity.where((F.col("ActGrpID") == act_grp_id) & (F.col("CharID") == char_id))
-    worst = spread.worst_grade_per_timestamp(run.timeline).select(
+    worst = spread.worst_grade_per_timestamp(run.timeline_keys).select(
         *profile.GROUP_KEY, "StartDateTime", "worst_grade"
     )
     joined = picked.join(

@@ -2,8 +2,15 @@
 
 A `GradingRun` wires the operators together once. Each stage is built on
 first use and then shared, so a report that needs memberships, group grades
-and final grades plans them from the same DataFrame objects and Spark reuses
-their exchanges within one query.
+and final grades plans them from the same DataFrame objects.
+
+The distinct memberships (`member_keys`) feed the profile, the spreading and
+the resolution. Each of those branches pushes its own filters into them, so
+Spark cannot share their computation within one plan. With `materialize`
+(the default) they are therefore written once as a Parquet table in the
+session's checkpoint directory, the shared folder the cluster names for
+intermediate data: the two large joins behind them run once, and a lost
+executor later costs a re-read of that table instead of a rerun of the joins.
 """
 
 from __future__ import annotations
@@ -16,19 +23,37 @@ from qcgrade.operators import anomalies as an
 from qcgrade.operators import enrich, profile, resolve, spread
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 from qcgrade.sources.readers import SourceTables, read_tables
+from qcgrade.sources.sinks import checkpoint_base, work_location
+
+
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once as Parquet under the checkpoint directory and read back.
+
+    Unlike `Dataset.checkpoint`, this computes `df` in a single job, and the
+    columnar copy lets later readers prune columns and push filters. Without
+    a checkpoint directory `df` is returned unchanged.
+    """
+    spark = df.sparkSession
+    if not checkpoint_base(spark):
+        return df
+    path = work_location(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 class GradingRun:
     """The stages of grading one snapshot of the four source tables."""
 
-    def __init__(self, tables: SourceTables, policy: GradingPolicy = DEFAULT_POLICY):
+    def __init__(self, tables: SourceTables, policy: GradingPolicy = DEFAULT_POLICY,
+                 materialize: bool = True):
         self.tables = tables
         self.policy = policy
+        self.materialize = materialize
 
     @classmethod
     def from_location(cls, spark: SparkSession, location: str,
-                      policy: GradingPolicy = DEFAULT_POLICY) -> "GradingRun":
-        return cls(read_tables(spark, location), policy)
+                      policy: GradingPolicy = DEFAULT_POLICY, materialize: bool = True) -> "GradingRun":
+        return cls(read_tables(spark, location), policy, materialize)
 
     # -- inputs and memberships ------------------------------------------
     @cached_property
@@ -43,6 +68,11 @@ class GradingRun:
     def members(self) -> DataFrame:
         return enrich.memberships(self.res_act, self.tables.activity_groups, self.policy)
 
+    @cached_property
+    def member_keys(self) -> DataFrame:
+        keys = enrich.membership_keys(self.members)
+        return materialized(keys, "member_keys") if self.materialize else keys
+
     @cached_property
     def qc(self) -> DataFrame:
         return enrich.qc_samples(self.members, self.policy)
@@ -50,7 +80,7 @@ class GradingRun:
     # -- profile and group grades ---------------------------------------
     @cached_property
     def stats(self) -> DataFrame:
-        return profile.membership_stats(self.members, self.policy)
+        return profile.membership_stats(self.member_keys, self.policy)
 
     @cached_property
     def profile(self) -> DataFrame:
@@ -65,30 +95,34 @@ class GradingRun:
         return profile.mixed_groups(self.grades, self.policy)
 
     # -- spreading ---------------------------------------------------------
+    @cached_property
+    def timeline_keys(self) -> DataFrame:
+        return spread.mixed_timeline_keys(self.member_keys, self.mixed, self.policy)
+
     @cached_property
     def timeline(self) -> DataFrame:
-        return spread.mixed_timeline(self.members, self.mixed, self.policy)
+        return spread.mixed_timeline(self.timeline_keys)
 
     @cached_property
     def validity(self) -> DataFrame:
-        return spread.qc_validity(self.timeline, self.policy)
+        return spread.qc_validity(self.timeline_keys, self.policy)
 
     @cached_property
     def spread(self) -> DataFrame:
-        return spread.spread_grades(self.timeline, self.policy)
+        return spread.spread_grades(self.timeline_keys, self.policy)
 
     # -- resolution ----------------------------------------------------------
     @cached_property
     def assigned(self) -> DataFrame:
-        return resolve.assign_group_grades(self.members, self.grades)
+        return resolve.assign_group_grades(self.member_keys, self.grades)
 
     @cached_property
     def k(self) -> DataFrame:
-        return resolve.membership_counts(self.members)
+        return resolve.membership_counts(self.member_keys)
 
     @cached_property
     def resolution(self) -> DataFrame:
-        lists = resolve.result_grade_lists(self.members, self.grades)
+        lists = resolve.result_grade_lists(self.member_keys, self.grades)
         return resolve.resolution_inputs(self.pending, lists, resolve.result_spread_sets(self.spread))
 
     @cached_property

@@ -130,7 +130,7 @@ def multi_group_results(spark: SparkSession, location: str) -> DataFrame:
 def spread_gap_results(spark: SparkSession, location: str) -> DataFrame:
     """Results of mixed groups that take no spread grade."""
     run = _run(spark, location)
-    in_timeline = run.timeline.select("ResultID").distinct()
+    in_timeline = run.timeline_keys.select("ResultID").distinct()
     gaps = in_timeline.join(run.spread.select("ResultID"), "ResultID", "left_anti")
     return gaps.join(run.preliminary, "ResultID", "inner").select(
         "ResultID", "StartDateTime", "AgencyPREC", "prelim_DQL"
@@ -140,7 +140,7 @@ def spread_gap_results(spark: SparkSession, location: str) -> DataFrame:
 def mixed_group_spread_summary(spark: SparkSession, location: str) -> DataFrame:
     """Per mixed group key: duplicates, grades, results and how many took a spread grade."""
     run = _run(spark, location)
-    tl = run.timeline
+    tl = run.timeline_keys
     dup = F.col("is_duplicate")
     base = tl.groupBy(*GROUP_KEY).agg(
         F.max("m").cast("bigint").alias("m"),

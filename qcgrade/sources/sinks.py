@@ -137,13 +137,18 @@ def read_published_parquet(spark: SparkSession, location: str, version: str | No
     return spark.read.parquet(_data_path(location, version))
 
 
+def checkpoint_base(spark: SparkSession) -> str | None:
+    """The session's checkpoint directory, or None when none is set."""
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+
+
 def work_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for `name` under the session's checkpoint directory.
 
     The checkpoint directory is the shared folder the cluster names for
     intermediate data; jobs that need a scratch output write below it.
     """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = checkpoint_base(spark)
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) first")
     return f"{base.rstrip('/')}/{name}-{new_version_id()}"
