@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from qcgrade.functions.columns import is_duplicate, null_aware_max, when_known
+from qcgrade.operators.ordering import positioned
 from qcgrade.operators.profile import GROUP_KEY
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 
@@ -68,7 +69,8 @@ def qc_validity(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
     Each duplicate membership appears m times, copies adjacent, as the
     original job repeats it once per mixed submission of the key. With
     `max_copies` the copies are capped, which leaves the spread unchanged for
-    caps of three or more.
+    caps of three or more. Ordering uses `ordering.positioned`, so a large
+    mixed group (such as the pool) is sorted across many tasks.
     """
     dups = timeline.where(F.col("is_duplicate")).withColumnRenamed("mn", "_reps")
     copies = F.col("_reps") * F.col("m")
@@ -76,19 +78,18 @@ def qc_validity(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
         copies = F.least(copies, F.lit(max_copies).cast("bigint"))
     rows = dups.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
 
-    order = Window.partitionBy(*GROUP_KEY).orderBy("ActivityID", "ResultID", "_copy")
-    whole = Window.partitionBy(*GROUP_KEY)
     g, t = F.col("AgencyPREC"), F.col("StartDateTime")
-    rows = rows.withColumns(
-        {
-            "position": F.row_number().over(order).cast("bigint"),
-            "_prev_g": F.lag(g).over(order),
-            "_next_g": F.lead(g).over(order),
-            "_prev_t": F.lag(t).over(order),
-            "latest_time": F.when(
-                F.sum(F.when(t.isNull(), 1).otherwise(0)).over(whole) == 0, F.max(t).over(whole)
-            ),
-        }
+    block_tmax = F.max(t)
+    block_tnull = F.count_if(t.isNull())
+    whole = Window.partitionBy(*GROUP_KEY)
+    rows = positioned(
+        rows, GROUP_KEY, ["ActivityID", "ResultID", "_copy"], ["AgencyPREC", "StartDateTime"],
+        block_aggregates={"_tmax": block_tmax, "_tnull": block_tnull},
+        key_totals={
+            "latest_time": F.when(F.sum("_tnull").over(whole) == 0, F.max("_tmax").over(whole))
+        },
+    ).withColumnsRenamed(
+        {"prev_AgencyPREC": "_prev_g", "next_AgencyPREC": "_next_g", "prev_StartDateTime": "_prev_t"}
     )
     rows = rows.withColumn("is_latest", t == F.col("latest_time"))
     ts = "timestamp_ntz"
