@@ -20,6 +20,15 @@ def _run(spark: SparkSession, location: str) -> GradingRun:
     return GradingRun.from_location(spark, location)
 
 
+def _profile_run(spark: SparkSession, location: str) -> GradingRun:
+    """A run for queries that read the memberships through the profile alone.
+
+    With a single reader there is nothing to share, so the memberships are
+    not materialised.
+    """
+    return GradingRun.from_location(spark, location, materialize=False)
+
+
 def read_inputs(spark: SparkSession, location: str) -> DataFrame:
     """Rows read per source table, after checking required columns."""
     return input_row_counts(read_tables(spark, location))
@@ -42,37 +51,37 @@ def qc_samples(spark: SparkSession, location: str) -> DataFrame:
 
 def group_grade_mix(spark: SparkSession, location: str) -> DataFrame:
     """QC count and precision-grade mix per group key."""
-    return profile.group_grade_mix(_run(spark, location).stats)
+    return profile.group_grade_mix(_profile_run(spark, location).stats)
 
 
 def submission_grade_mix(spark: SparkSession, location: str) -> DataFrame:
     """QC count and precision-grade mix per submission key."""
-    return profile.submission_grade_mix(_run(spark, location).stats)
+    return profile.submission_grade_mix(_profile_run(spark, location).stats)
 
 
 def submission_duplicate_counts(spark: SparkSession, location: str) -> DataFrame:
     """Duplicate memberships per submission key."""
-    return profile.submission_duplicate_counts(_run(spark, location).stats)
+    return profile.submission_duplicate_counts(_profile_run(spark, location).stats)
 
 
 def group_duplicate_counts(spark: SparkSession, location: str) -> DataFrame:
     """Duplicates and non-duplicates per group, characteristic and submission."""
-    return profile.group_duplicate_counts(_run(spark, location).stats)
+    return profile.group_duplicate_counts(_profile_run(spark, location).stats)
 
 
 def qc_profile(spark: SparkSession, location: str) -> DataFrame:
     """The QC profile of each group, characteristic and submission."""
-    return profile.published_profile(_run(spark, location).profile)
+    return profile.published_profile(_profile_run(spark, location).profile)
 
 
 def grade_groups(spark: SparkSession, location: str) -> DataFrame:
     """Grade or marker of each group, characteristic and submission."""
-    return _run(spark, location).grades
+    return _profile_run(spark, location).grades
 
 
 def mixed_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group rows whose QC grades disagree."""
-    return _run(spark, location).mixed
+    return _profile_run(spark, location).mixed
 
 
 def assign_group_grades(spark: SparkSession, location: str) -> DataFrame:
@@ -107,7 +116,7 @@ def candidate_grades(spark: SparkSession, location: str) -> DataFrame:
 
 def membership_counts(spark: SparkSession, location: str) -> DataFrame:
     """Group memberships per pending result."""
-    return _run(spark, location).k
+    return _profile_run(spark, location).k
 
 
 def resolve_multi_group(spark: SparkSession, location: str) -> DataFrame:

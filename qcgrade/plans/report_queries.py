@@ -22,6 +22,11 @@ def _run(spark: SparkSession, location: str) -> GradingRun:
     return GradingRun.from_location(spark, location)
 
 
+def _profile_run(spark: SparkSession, location: str) -> GradingRun:
+    """A run whose memberships have one reader (the profile), so nothing is materialised."""
+    return GradingRun.from_location(spark, location, materialize=False)
+
+
 # -- run summaries -------------------------------------------------------------
 
 def grade_tally(spark: SparkSession, location: str) -> DataFrame:
@@ -162,7 +167,7 @@ def mixed_group_spread_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def group_grade_marker_tally(spark: SparkSession, location: str) -> DataFrame:
     """Group rows per grade or marker, and how many are pool rows."""
-    run = _run(spark, location)
+    run = _profile_run(spark, location)
     return run.grades.groupBy("group_grade").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.count_if(F.col("ActGrpID") == run.policy.pool_group).cast("bigint").alias("pool_rows"),
@@ -171,7 +176,7 @@ def group_grade_marker_tally(spark: SparkSession, location: str) -> DataFrame:
 
 def fallback_graded_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group rows graded by the submission fallback (no A, B or C in the group)."""
-    run = _run(spark, location)
+    run = _profile_run(spark, location)
     g = graded_profile(run.profile, run.policy)
     grade = F.col("group_grade")
     reached = (
@@ -186,7 +191,7 @@ def fallback_graded_groups(spark: SparkSession, location: str) -> DataFrame:
 
 def under_covered_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group rows that failed the duplicate coverage test."""
-    run = _run(spark, location)
+    run = _profile_run(spark, location)
     g = graded_profile(run.profile, run.policy)
     return g.where(F.col("group_grade").startswith(run.policy.qc_marker_prefix)).select(
         "ActGrpID", "CharID", "SubID", "group_grade", "dup_count", "nondup_count"
