@@ -72,3 +72,14 @@ def grade_role(activity_type: Column, policy: GradingPolicy) -> Column:
         .when(activity_type.isin(*policy.duplicate_types), F.lit("duplicate"))
         .otherwise(F.lit("other_qc"))
     )
+
+
+def sampling_time(col: Column) -> Column:
+    """Sampling time from text in month/day/year form, as the grading job reads it.
+
+    Only the leading date is used: trailing text (such as a time of day) is
+    ignored and the result is midnight of that date; text without a leading
+    month/day/year date gives null.
+    """
+    prefix = F.regexp_extract(col, r"^\s*(\d{1,2}/\d{1,2}/\d{4})", 1)
+    return F.try_to_timestamp(F.nullif(prefix, F.lit("")), F.lit("M/d/yyyy")).cast("timestamp_ntz")

@@ -1,7 +1,8 @@
 """Readers for the four source tables: Parquet folders, other file formats or JDBC.
 
 A reader checks the required columns of `schemas.REQUIRED_COLUMNS`, casts
-them to their declared types and keeps every other column as stored. Values
+them to their declared types and keeps every other column as stored. A
+sampling time stored as text is read in month/day/year form. Values
 are never trimmed, case-folded or deduplicated here; grading depends on the
 stored text.
 """
@@ -11,7 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+
+from qcgrade.functions.columns import sampling_time
 
 from qcgrade.sources.schemas import OPTIONAL_COLUMNS, REQUIRED_COLUMNS, TABLE_NAMES
 
@@ -30,6 +33,8 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     typed = {**required, **{k: v for k, v in OPTIONAL_COLUMNS[table].items() if k in present}}
     fields = {f.name: f.dataType for f in df.schema.fields}
     casts = {name: F.col(name).cast(dtype) for name, dtype in typed.items() if fields[name] != dtype}
+    if table == "activities" and isinstance(fields["StartDateTime"], T.StringType):
+        casts["StartDateTime"] = sampling_time(F.col("StartDateTime"))
     return df.withColumns(casts) if casts else df
 
 

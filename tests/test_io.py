@@ -108,3 +108,23 @@ def test_write_back_is_idempotent(spark, smallest):
     assert changed.where(~F.col("StoredDQL").eqNullSafe(F.col("old"))).where(
         ~F.col("StoredDQL").isin("A", "B", "C", "E")
     ).count() == 0
+
+
+def test_text_sampling_times_are_read_as_dates(spark):
+    # Made-up activity rows with text times in several shapes.
+    rows = [("a1", "S1", "FM", "6/5/2010 7:57:00"), ("a2", "S1", "FM", "12/31/2024"),
+            ("a3", "S1", "FM", "2010-06-05 07:57:00"), ("a4", "S1", "FM", None)]
+    df = spark.createDataFrame(rows, "ActivityID string, SubID string, ActivityType string, StartDateTime string")
+    got = {r.ActivityID: r.StartDateTime for r in conform(df, "activities").collect()}
+    assert got == {"a1": dt.datetime(2010, 6, 5), "a2": dt.datetime(2024, 12, 31), "a3": None, "a4": None}
+
+
+def test_grades_do_not_depend_on_row_order_or_partitioning(spark, smallest):
+    tables = read_tables(spark, smallest)
+    shuffled = type(tables)(*[
+        df.repartition(7).orderBy(F.rand(seed=3)) for df in
+        (tables.results, tables.activities, tables.activity_groups, tables.anomalies)
+    ])
+    a = GradingRun(tables, materialize=False).review.collect()
+    b = GradingRun(shuffled, materialize=False).review.collect()
+    assert not diff(a, b)
