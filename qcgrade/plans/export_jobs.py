@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from qcgrade.operators import audits, reports
+from qcgrade.operators import audits, profile, reports
 from qcgrade.plans.grading_run import GradingRun
 from qcgrade.sources import sinks
 from qcgrade.sources.schemas import REVIEW_SCHEMA
@@ -157,3 +157,40 @@ def quarantine_job(spark: SparkSession, input_location: str, output_location: st
     """Publish the failing input rows with their issues; the inputs stay unchanged."""
     run = GradingRun.from_location(spark, input_location)
     return sinks.publish_parquet(audits.validate_inputs(run.tables, run.classified), output_location)
+
+
+# Stages that can be dumped for checking a run, by name.
+STAGES = {
+    "memberships": lambda run: run.members,
+    "qc_profile": lambda run: profile.published_profile(run.profile),
+    "group_grades": lambda run: run.grades,
+    "mixed_timeline": lambda run: run.timeline,
+    "qc_validity": lambda run: run.validity,
+    "spread_grades": lambda run: run.spread,
+    "candidate_grades": lambda run: run.candidates,
+    "resolved_grades": lambda run: run.resolved,
+    "preliminary_grades": lambda run: run.preliminary,
+}
+
+
+def export_stages(spark: SparkSession, input_location: str, output_location: str,
+                  stages: tuple[str, ...] = tuple(STAGES)) -> DataFrame:
+    """Publish intermediate stages of one grading run as CSV, one folder per stage.
+
+    Returns one row per stage with its name, the published version and the
+    rows written (counted from the written files).
+    """
+    run = GradingRun.from_location(spark, input_location)
+    rows = []
+    for name in stages:
+        df = STAGES[name](run)
+        location = f"{output_location.rstrip('/')}/{name}"
+        version = sinks.publish_csv(df, location)
+        written = sinks.read_published_csv(spark, location, df.schema, version).count()
+        rows.append((name, version, written))
+    return spark.createDataFrame(rows, "stage string, version string, rows bigint")
+
+
+def stage_exports(spark: SparkSession, location: str) -> DataFrame:
+    """Dump every intermediate stage of grading the tables at `location` as CSV."""
+    return export_stages(spark, location, sinks.work_location(spark, "stage_exports"))

@@ -128,3 +128,12 @@ def test_grades_do_not_depend_on_row_order_or_partitioning(spark, smallest):
     a = GradingRun(tables, materialize=False).review.collect()
     b = GradingRun(shuffled, materialize=False).review.collect()
     assert not diff(a, b)
+
+
+def test_stage_exports_write_every_stage(spark, smallest):
+    out = _fresh_dir()
+    summary = {r.stage: r.rows for r in export_jobs.export_stages(spark, smallest, out).collect()}
+    run = GradingRun.from_location(spark, smallest)
+    assert set(summary) == set(export_jobs.STAGES)
+    assert summary["memberships"] == run.members.count()
+    assert summary["resolved_grades"] == run.pending.count()
