@@ -1,7 +1,7 @@
 """From group grades to one preliminary grade per pending result.
 
-The original job joins every membership with every grade row of its group
-key and sorts the repeated grades per result. Here each group key is first
+Written directly, resolution pairs every membership with every grade row of
+its group key and sorts the repeated grades per result. Here each group key is first
 reduced to its distinct grades with counts (at most about sixteen), each
 membership key to its repeat count, and a result's multiset of grades is
 kept as an array of (grade, count) pairs. Selecting the (k-1)-th smallest

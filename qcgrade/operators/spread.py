@@ -3,9 +3,9 @@
 Within a mixed group key (ActGrpID, CharID) the duplicates are ordered by
 ActivityID then ResultID. Each duplicate's grade applies to results up to
 its time when it is first or unbounded, and after its `applicable_after`
-time otherwise. The original job joins every result with every duplicate of
-its group on four ORed range tests. Here those tests collapse into two
-thresholds per group key and grade:
+time otherwise. Written directly, spreading joins every result with every
+duplicate of its group on four ORed range tests. Here those tests collapse
+into two thresholds per group key and grade:
 
     lo = latest duplicate time among rows that are first or unbounded
     hi = earliest of all applicable_after times and of the latest-time rows
@@ -66,8 +66,8 @@ def qc_validity(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
     `timeline` holds distinct memberships of mixed keys with their repeat
     count `mn` (see `mixed_timeline_keys`).
 
-    Each duplicate membership appears m times, copies adjacent, as the
-    original job repeats it once per mixed submission of the key. With
+    Each duplicate membership appears m times, copies adjacent: once for each
+    mixed profile row (submission) of its key. With
     `max_copies` the copies are capped, which leaves the spread unchanged for
     caps of three or more. Ordering uses `ordering.positioned`, so a large
     mixed group (such as the pool) is sorted across many tasks.

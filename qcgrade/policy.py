@@ -1,7 +1,7 @@
 """Constants that decide grades, kept in one frozen object.
 
-The values reproduce the grading rules as the original grading job applies
-them: which activity types are routine or duplicates, the 10% duplicate
+The values define the grading rules: which activity types are routine or
+duplicates, the 10% duplicate
 coverage target, the submission fallback, the 100-second offset used when a
 duplicate's grade starts to apply, the pool group and the anomaly codes.
 """
@@ -37,7 +37,7 @@ _ANOMALY_CODES = {
 
 @dataclass(frozen=True)
 class GradingPolicy:
-    """Grading constants. Defaults reproduce the original job, quirks included."""
+    """Grading constants. The defaults give the standard grading, quirks included."""
 
     # Routine sample types; every other non-null type is a QC sample.
     routine_types: tuple[str, ...] = ("FM", "FMC", "FMDL", "LSR")
