@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from qcgrade.functions.columns import has_own_grade
 from qcgrade.operators.enrich import ACTIVITY_COLUMNS
 from qcgrade.operators.profile import GROUP_KEY
+from qcgrade.operators.skew import join_splitting_hot_keys
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 
 
@@ -28,9 +29,11 @@ def member_key_counts(member_keys: DataFrame) -> DataFrame:
     return member_keys.select("ResultID", *GROUP_KEY, F.col("mn").alias("_mn"))
 
 
-def assign_group_grades(member_keys: DataFrame, grades: DataFrame) -> DataFrame:
+def assign_group_grades(member_keys: DataFrame, grades: DataFrame,
+                        policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Each membership key with every grade its group key received and how often (n)."""
-    joined = member_key_counts(member_keys).join(key_grade_counts(grades), GROUP_KEY, "inner")
+    joined = join_splitting_hot_keys(member_key_counts(member_keys), key_grade_counts(grades), GROUP_KEY,
+                                     "inner", policy.hot_key_rows)
     return joined.select(
         "ResultID", *GROUP_KEY, "group_grade", (F.col("_mn") * F.col("_gn")).cast("bigint").alias("n")
     )
@@ -41,12 +44,14 @@ def membership_counts(member_keys: DataFrame) -> DataFrame:
     return member_keys.groupBy("ResultID").agg(F.sum("mn").cast("bigint").alias("k"))
 
 
-def result_grade_lists(member_keys: DataFrame, grades: DataFrame) -> DataFrame:
+def result_grade_lists(member_keys: DataFrame, grades: DataFrame,
+                       policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per result: k and the multiset of its group grades as (g, n) pairs."""
     key_lists = key_grade_counts(grades).groupBy(*GROUP_KEY).agg(
         F.collect_list(F.struct(F.col("group_grade").alias("g"), F.col("_gn").alias("n"))).alias("_kl")
     )
-    joined = member_key_counts(member_keys).join(key_lists, GROUP_KEY, "inner")
+    joined = join_splitting_hot_keys(member_key_counts(member_keys), key_lists, GROUP_KEY, "inner",
+                                     policy.hot_key_rows)
     scaled = F.transform(
         "_kl", lambda x: F.struct(x["g"].alias("g"), (x["n"] * F.col("_mn")).cast("bigint").alias("n"))
     )

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from qcgrade.functions.columns import is_duplicate, null_aware_max, when_known
 from qcgrade.operators.ordering import positioned
 from qcgrade.operators.profile import GROUP_KEY
+from qcgrade.operators.skew import join_splitting_hot_keys
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 
 TIMELINE_COLUMNS = [
@@ -46,7 +47,7 @@ def mixed_timeline_keys(member_keys: DataFrame, mixed: DataFrame,
                         policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Distinct memberships of mixed group keys, with repeat count mn, m and a duplicate flag."""
     keys = mixed_group_keys(mixed)
-    tl = member_keys.join(keys, GROUP_KEY, "inner")
+    tl = join_splitting_hot_keys(member_keys, keys, GROUP_KEY, "inner", policy.hot_key_rows)
     return tl.withColumn(
         "is_duplicate", F.coalesce(is_duplicate(F.col("ActivityType"), policy), F.lit(False))
     ).select(*TIMELINE_COLUMNS, "mn")
@@ -126,16 +127,16 @@ def spread_thresholds(validity: DataFrame) -> DataFrame:
     )
 
 
-def spread_matches(timeline: DataFrame, thresholds: DataFrame) -> DataFrame:
+def spread_matches(timeline: DataFrame, thresholds: DataFrame,
+                   policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Timeline rows with each grade of their key whose range covers their time."""
     r = F.col("StartDateTime")
-    return timeline.join(thresholds, GROUP_KEY, "inner").where(
-        (r <= F.col("lo")) | (r > F.col("hi"))
-    )
+    joined = join_splitting_hot_keys(timeline, thresholds, GROUP_KEY, "inner", policy.hot_key_rows)
+    return joined.where((r <= F.col("lo")) | (r > F.col("hi")))
 
 
 def spread_grades(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Distinct (ResultID, spread_grade) pairs taken by time from mixed groups."""
     validity = qc_validity(timeline, policy, max_copies=SPREAD_COPIES)
-    matches = spread_matches(timeline, spread_thresholds(validity))
+    matches = spread_matches(timeline, spread_thresholds(validity), policy)
     return matches.select("ResultID", "spread_grade").distinct()

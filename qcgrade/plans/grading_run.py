@@ -114,7 +114,7 @@ class GradingRun:
     # -- resolution ----------------------------------------------------------
     @cached_property
     def assigned(self) -> DataFrame:
-        return resolve.assign_group_grades(self.member_keys, self.grades)
+        return resolve.assign_group_grades(self.member_keys, self.grades, self.policy)
 
     @cached_property
     def k(self) -> DataFrame:
@@ -122,7 +122,7 @@ class GradingRun:
 
     @cached_property
     def resolution(self) -> DataFrame:
-        lists = resolve.result_grade_lists(self.member_keys, self.grades)
+        lists = resolve.result_grade_lists(self.member_keys, self.grades, self.policy)
         return resolve.resolution_inputs(self.pending, lists, resolve.result_spread_sets(self.spread))
 
     @cached_property

@@ -62,6 +62,8 @@ class GradingPolicy:
     # Final grade given to results sent to review.
     review_grade: str = "Anom"
     mixed_marker: str = "Mixed"
+    # Rows of one group key from which its joins bypass the shuffle (see operators.skew).
+    hot_key_rows: int = 1_000_000
     anomaly_codes: Mapping[str, str] = field(
         default_factory=lambda: MappingProxyType(dict(_ANOMALY_CODES))
     )
