@@ -29,11 +29,10 @@ def member_key_counts(member_keys: DataFrame) -> DataFrame:
     return member_keys.select("ResultID", *GROUP_KEY, F.col("mn").alias("_mn"))
 
 
-def assign_group_grades(member_keys: DataFrame, grades: DataFrame,
-                        policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+def assign_group_grades(member_keys: DataFrame, grades: DataFrame, hot: list | None = None) -> DataFrame:
     """Each membership key with every grade its group key received and how often (n)."""
     joined = join_splitting_hot_keys(member_key_counts(member_keys), key_grade_counts(grades), GROUP_KEY,
-                                     "inner", policy.hot_key_rows)
+                                     "inner", hot)
     return joined.select(
         "ResultID", *GROUP_KEY, "group_grade", (F.col("_mn") * F.col("_gn")).cast("bigint").alias("n")
     )
@@ -44,14 +43,12 @@ def membership_counts(member_keys: DataFrame) -> DataFrame:
     return member_keys.groupBy("ResultID").agg(F.sum("mn").cast("bigint").alias("k"))
 
 
-def result_grade_lists(member_keys: DataFrame, grades: DataFrame,
-                       policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+def result_grade_lists(member_keys: DataFrame, grades: DataFrame, hot: list | None = None) -> DataFrame:
     """Per result: k and the multiset of its group grades as (g, n) pairs."""
     key_lists = key_grade_counts(grades).groupBy(*GROUP_KEY).agg(
         F.collect_list(F.struct(F.col("group_grade").alias("g"), F.col("_gn").alias("n"))).alias("_kl")
     )
-    joined = join_splitting_hot_keys(member_key_counts(member_keys), key_lists, GROUP_KEY, "inner",
-                                     policy.hot_key_rows)
+    joined = join_splitting_hot_keys(member_key_counts(member_keys), key_lists, GROUP_KEY, "inner", hot)
     scaled = F.transform(
         "_kl", lambda x: F.struct(x["g"].alias("g"), (x["n"] * F.col("_mn")).cast("bigint").alias("n"))
     )

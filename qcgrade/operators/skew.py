@@ -2,13 +2,14 @@
 
 When one key holds a large share of a table's rows (the pool group does,
 being every ungrouped activity of a characteristic), a shuffle join sends
-all of them to one task. Here the keys with at least `hot_rows` rows are
-found by a map-side-combined count; there are at most rows / hot_rows of
-them, so that list has a proven size. Rows of hot keys join through a
-broadcast of the other side's rows for those keys, which is bounded too when
-the other side holds a bounded number of rows per key (one grade count per
-grade, one threshold pair per grade). All other rows use the ordinary
-shuffle join.
+all of them to one task. `find_hot_keys` lists the keys with at least
+`hot_rows` rows using a map-side-combined count; there are at most
+rows / hot_rows of them, so the list has a proven size and is small enough
+to hold on the driver. `join_splitting_hot_keys` then joins the rows of those
+keys through a broadcast of the other side's rows for them (bounded too,
+since the other side holds a bounded number of rows per key: one count per
+grade, one threshold pair per grade) and all other rows through the
+ordinary shuffle join. Without hot keys it is the plain join.
 """
 
 from __future__ import annotations
@@ -18,23 +19,25 @@ from typing import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    """Keys of `df` with at least `hot_rows` rows (at most count(df) / hot_rows of them)."""
+def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> list[tuple]:
+    """Keys of `df` with at least `hot_rows` rows; at most count(df) / hot_rows of them."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= hot_rows).select(*keys)
+    return [tuple(r) for r in counts.where(F.col("_rows") >= hot_rows).select(*keys).collect()]
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str,
-                            hot_rows: int) -> DataFrame:
-    """`big.join(small, keys, how)` with the hot keys of `big` joined by broadcast.
+                            hot: Sequence[tuple] | None) -> DataFrame:
+    """`big.join(small, keys, how)`, with the rows of `hot` keys joined by broadcast.
 
     `how` is 'inner' or 'left'; `small` must hold a bounded number of rows per
     key. Key columns must not be null.
     """
     keys = list(keys)
-    hot = F.broadcast(hot_keys(big, keys, hot_rows))
-    big_cold = big.join(hot, keys, "left_anti")
-    big_hot = big.join(hot, keys, "left_semi")
-    small_hot = small.join(hot, keys, "left_semi")
-    cold = big_cold.join(small, keys, how)
-    return cold.unionByName(big_hot.join(F.broadcast(small_hot), keys, how))
+    if not hot:
+        return big.join(small, keys, how)
+    key_schema = ", ".join(f"`{k}` {dict(big.dtypes)[k]}" for k in keys)
+    hot_df = F.broadcast(big.sparkSession.createDataFrame(list(hot), key_schema))
+    cold = big.join(hot_df, keys, "left_anti").join(small, keys, how)
+    small_hot = small.join(hot_df, keys, "left_semi")
+    warm = big.join(hot_df, keys, "left_semi").join(F.broadcast(small_hot), keys, how)
+    return cold.unionByName(warm)

@@ -44,10 +44,13 @@ def mixed_group_keys(mixed: DataFrame) -> DataFrame:
 
 
 def mixed_timeline_keys(member_keys: DataFrame, mixed: DataFrame,
-                        policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Distinct memberships of mixed group keys, with repeat count mn, m and a duplicate flag."""
+                        policy: GradingPolicy = DEFAULT_POLICY, hot: list | None = None) -> DataFrame:
+    """Distinct memberships of mixed group keys, with repeat count mn, m and a duplicate flag.
+
+    `hot` lists group keys too large for one shuffle partition (see `operators.skew`).
+    """
     keys = mixed_group_keys(mixed)
-    tl = join_splitting_hot_keys(member_keys, keys, GROUP_KEY, "inner", policy.hot_key_rows)
+    tl = join_splitting_hot_keys(member_keys, keys, GROUP_KEY, "inner", hot)
     return tl.withColumn(
         "is_duplicate", F.coalesce(is_duplicate(F.col("ActivityType"), policy), F.lit(False))
     ).select(*TIMELINE_COLUMNS, "mn")
@@ -127,16 +130,16 @@ def spread_thresholds(validity: DataFrame) -> DataFrame:
     )
 
 
-def spread_matches(timeline: DataFrame, thresholds: DataFrame,
-                   policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+def spread_matches(timeline: DataFrame, thresholds: DataFrame, hot: list | None = None) -> DataFrame:
     """Timeline rows with each grade of their key whose range covers their time."""
     r = F.col("StartDateTime")
-    joined = join_splitting_hot_keys(timeline, thresholds, GROUP_KEY, "inner", policy.hot_key_rows)
+    joined = join_splitting_hot_keys(timeline, thresholds, GROUP_KEY, "inner", hot)
     return joined.where((r <= F.col("lo")) | (r > F.col("hi")))
 
 
-def spread_grades(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+def spread_grades(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
+                  hot: list | None = None) -> DataFrame:
     """Distinct (ResultID, spread_grade) pairs taken by time from mixed groups."""
     validity = qc_validity(timeline, policy, max_copies=SPREAD_COPIES)
-    matches = spread_matches(timeline, spread_thresholds(validity), policy)
+    matches = spread_matches(timeline, spread_thresholds(validity), hot)
     return matches.select("ResultID", "spread_grade").distinct()

@@ -20,7 +20,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from qcgrade.operators import anomalies as an
-from qcgrade.operators import enrich, profile, resolve, spread
+from qcgrade.operators import enrich, profile, resolve, skew, spread
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 from qcgrade.sources.readers import SourceTables, read_tables
 from qcgrade.sources.sinks import checkpoint_base, work_location
@@ -73,6 +73,19 @@ class GradingRun:
         keys = enrich.membership_keys(self.members)
         return materialized(keys, "member_keys") if self.materialize else keys
 
+    @cached_property
+    def hot_group_keys(self) -> list:
+        """Group keys with at least `policy.hot_key_rows` distinct memberships.
+
+        No key can be hot in a table with fewer rows than that, and the row
+        count of the materialised table comes from Parquet metadata, so small
+        runs skip the search.
+        """
+        threshold = self.policy.hot_key_rows
+        if self.member_keys.count() < threshold:
+            return []
+        return skew.find_hot_keys(self.member_keys, profile.GROUP_KEY, threshold)
+
     @cached_property
     def qc(self) -> DataFrame:
         return enrich.qc_samples(self.members, self.policy)
@@ -97,7 +110,7 @@ class GradingRun:
     # -- spreading ---------------------------------------------------------
     @cached_property
     def timeline_keys(self) -> DataFrame:
-        return spread.mixed_timeline_keys(self.member_keys, self.mixed, self.policy)
+        return spread.mixed_timeline_keys(self.member_keys, self.mixed, self.policy, self.hot_group_keys)
 
     @cached_property
     def timeline(self) -> DataFrame:
@@ -109,12 +122,12 @@ class GradingRun:
 
     @cached_property
     def spread(self) -> DataFrame:
-        return spread.spread_grades(self.timeline_keys, self.policy)
+        return spread.spread_grades(self.timeline_keys, self.policy, self.hot_group_keys)
 
     # -- resolution ----------------------------------------------------------
     @cached_property
     def assigned(self) -> DataFrame:
-        return resolve.assign_group_grades(self.member_keys, self.grades, self.policy)
+        return resolve.assign_group_grades(self.member_keys, self.grades, self.hot_group_keys)
 
     @cached_property
     def k(self) -> DataFrame:
@@ -122,7 +135,7 @@ class GradingRun:
 
     @cached_property
     def resolution(self) -> DataFrame:
-        lists = resolve.result_grade_lists(self.member_keys, self.grades, self.policy)
+        lists = resolve.result_grade_lists(self.member_keys, self.grades, self.hot_group_keys)
         return resolve.resolution_inputs(self.pending, lists, resolve.result_spread_sets(self.spread))
 
     @cached_property

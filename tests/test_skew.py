@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from compare import diff, duckdb_over
-from qcgrade.operators.skew import hot_keys, join_splitting_hot_keys
+from qcgrade.operators.skew import find_hot_keys, join_splitting_hot_keys
 from qcgrade.plans.grading_run import GradingRun
 from qcgrade.plans.reference_sql import reference_sql
 from qcgrade.policy import GradingPolicy
@@ -18,9 +17,10 @@ def test_split_join_equals_plain_join(spark, how):
     # Made-up rows: key 'h' is hot, 'm' has no match on the small side.
     big = spark.createDataFrame([("h", i) for i in range(50)] + [("c", 1), ("m", 2)], "k string, v long")
     small = spark.createDataFrame([("h", "x"), ("h", "y"), ("c", "z")], "k string, w string")
-    got = join_splitting_hot_keys(big, small, ["k"], how, hot_rows=10)
+    hot = find_hot_keys(big, ["k"], 10)
+    assert hot == [("h",)]
+    got = join_splitting_hot_keys(big, small, ["k"], how, hot)
     assert not diff(got.select("k", "v", "w").collect(), big.join(small, ["k"], how).select("k", "v", "w").collect())
-    assert [r.k for r in hot_keys(big, ["k"], 10).collect()] == ["h"]
 
 
 def test_grading_with_every_large_key_hot(spark, odd):
@@ -30,5 +30,4 @@ def test_grading_with_every_large_key_hot(spark, odd):
     for name, df in [("final_grades", run.review), ("spread_grades", run.spread),
                      ("assign_group_grades", run.assigned), ("mixed_timeline", run.timeline)]:
         assert not diff(df.collect(), con.sql(reference_sql(name)).fetchall()), name
-    hot = hot_keys(run.member_keys, ["ActGrpID", "CharID"], 5)
-    assert hot.where(F.col("ActGrpID") == "XXXX").count() > 0
+    assert any(group == "XXXX" for group, _ in run.hot_group_keys)
