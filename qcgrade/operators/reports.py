@@ -23,10 +23,19 @@ def grade_tally(review: DataFrame) -> DataFrame:
 
 
 def reconcile_counts(pending: DataFrame, review: DataFrame) -> DataFrame:
-    """One row: rows to grade, rows graded and 100 * in / out (null when nothing was graded)."""
-    rows_in = pending.agg(F.count(F.lit(1)).cast("bigint").alias("rows_in"))
-    rows_out = review.agg(F.count(F.lit(1)).cast("bigint").alias("rows_out"))
-    return rows_in.crossJoin(rows_out).select(
+    """One row: rows to grade, rows graded and 100 * in / out (null when nothing was graded).
+
+    Both counts come from one aggregation over the two tables' rows, each
+    tagged with the side it counts for.
+    """
+    sides = pending.select(F.lit(1).alias("_in"), F.lit(0).alias("_out")).unionByName(
+        review.select(F.lit(0).alias("_in"), F.lit(1).alias("_out"))
+    )
+    counts = sides.agg(
+        F.coalesce(F.sum("_in"), F.lit(0)).cast("bigint").alias("rows_in"),
+        F.coalesce(F.sum("_out"), F.lit(0)).cast("bigint").alias("rows_out"),
+    )
+    return counts.select(
         "rows_in", "rows_out",
         F.try_divide(F.col("rows_in") * 100.0, F.col("rows_out").cast("double")).alias("pct_successful"),
     )

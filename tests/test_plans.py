@@ -15,6 +15,7 @@ PLANNED = [
     (report_queries, "submission_scorecard"),
     (report_queries, "group_grade_rollup"),
     (report_queries, "validate_inputs"),
+    (report_queries, "reconcile_counts"),
 ]
 
 
