@@ -1,18 +1,20 @@
 """QC profile and group grades (duplicate coverage and precision-grade mixes).
 
 All counts come from one aggregation of the memberships per
-(ActGrpID, CharID, SubID). Group-key and submission-key figures are window
-sums over that small aggregated table, which replaces separate aggregates
-and full outer joins of the memberships. The aggregation combines map-side,
-so a hot group (such as the pool) or a large submission costs no more than
-any other key.
+(ActGrpID, CharID, SubID). Group-key and submission-key figures are sums
+over that aggregated table, joined back with one row per key; this replaces
+separate aggregates and full outer joins of the memberships. Every
+aggregation combines map-side, and the joins back can be split for skew, so
+a hot group (such as the pool) or a large submission costs no more than any
+other key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from qcgrade.functions.columns import is_duplicate, is_qc_sample
+from qcgrade.operators.skew import join_splitting_hot_keys
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 
 GROUP_KEY = ["ActGrpID", "CharID"]
@@ -82,16 +84,59 @@ def submission_duplicate_counts(stats: DataFrame) -> DataFrame:
     )
 
 
-def group_duplicate_counts(stats: DataFrame) -> DataFrame:
+# A submission key joins on (SubID is null, SubID or '', CharID): an equi-join
+# key under which a null SubID is one value of its own.
+SUBMISSION_JOIN = ["_sub_is_null", "_sub_value", "CharID"]
+
+
+def _submission_join_key(df: DataFrame) -> DataFrame:
+    return df.withColumns(
+        {"_sub_is_null": F.col("SubID").isNull(), "_sub_value": F.coalesce(F.col("SubID"), F.lit(""))}
+    )
+
+
+def group_totals(stats: DataFrame) -> DataFrame:
+    """Per group key: QC samples, null grades and grade counts over all its submissions."""
+    return stats.groupBy(*GROUP_KEY).agg(
+        F.sum("n_qc").alias("_g_qc"),
+        F.sum("n_qc_null").alias("_g_null"),
+        *[F.sum(f"n_qc_{x}").alias(f"_g_{x}") for x in _LETTERS],
+    )
+
+
+def submission_totals(stats: DataFrame) -> DataFrame:
+    """Per submission key: untyped and duplicate memberships, QC samples and grade counts."""
+    return _submission_join_key(stats).groupBy(*SUBMISSION_JOIN).agg(
+        F.sum("n_untyped").alias("_s_untyped"),
+        F.sum("n_dup").alias("_s_dup"),
+        F.sum("n_qc").alias("_s_qc"),
+        F.sum("n_qc_null").alias("_s_null"),
+        *[F.sum(f"n_qc_{x}").alias(f"_s_{x}") for x in _LETTERS],
+    )
+
+
+def with_totals(stats: DataFrame, hot_groups: list | None = None, hot_submissions: list | None = None) -> DataFrame:
+    """Profile rows with their group-key and submission-key totals attached.
+
+    The totals are aggregates with one row per key joined back, rather than
+    windows, so that a submission or group with many profile rows is split
+    across tasks (`hot_*` list such keys; see `operators.skew`).
+    """
+    keyed = _submission_join_key(stats)
+    joined = join_splitting_hot_keys(keyed, group_totals(stats), GROUP_KEY, "inner", hot_groups)
+    return join_splitting_hot_keys(joined, submission_totals(stats), SUBMISSION_JOIN, "inner", hot_submissions)
+
+
+def group_duplicate_counts(stats: DataFrame, hot_groups: list | None = None,
+                           hot_submissions: list | None = None) -> DataFrame:
     """Duplicates and non-duplicates per profile row, with the submission's duplicates."""
-    ws = Window.partitionBy(*SUBMISSION_KEY)
+    t = with_totals(stats, hot_groups, hot_submissions)
     known = F.col("n_untyped") == 0
-    return stats.select(
+    return t.select(
         *PROFILE_KEY,
         F.when(known, F.col("n_dup")).cast("bigint").alias("dup_count"),
         F.when(known, F.col("n_rows") - F.col("n_dup")).cast("bigint").alias("nondup_count"),
-        F.when(F.sum("n_untyped").over(ws) == 0, F.sum("n_dup").over(ws))
-        .cast("bigint").alias("sub_dup_count"),
+        F.when(F.col("_s_untyped") == 0, F.col("_s_dup")).cast("bigint").alias("sub_dup_count"),
     )
 
 
@@ -102,31 +147,29 @@ PROFILE_COLUMNS = [
 ]
 
 
-def qc_profile(stats: DataFrame) -> DataFrame:
+def qc_profile(stats: DataFrame, hot_groups: list | None = None, hot_submissions: list | None = None) -> DataFrame:
     """One profile per (ActGrpID, CharID, SubID) with every missing number set to 0.
 
     Besides the published columns it carries the exact grade counts behind the
     shares (`_grp_*`, `_sub_*`, 0 where a share is 0), so that grading can test
     share equalities on integers.
     """
-    wg = Window.partitionBy(*GROUP_KEY)
-    ws = Window.partitionBy(*SUBMISSION_KEY)
+    t = with_totals(stats, hot_groups, hot_submissions)
     known = F.col("n_untyped") == 0
-    qc_count = F.sum("n_qc").over(wg)
-    grp_known = (F.sum("n_qc_null").over(wg) == 0) & (qc_count > 0)
-    sub_qc = F.sum("n_qc").over(ws)
-    sub_known = (F.sum("n_qc_null").over(ws) == 0) & (sub_qc > 0)
+    qc_count, sub_qc = F.col("_g_qc"), F.col("_s_qc")
+    grp_known = (F.col("_g_null") == 0) & (qc_count > 0)
+    sub_known = (F.col("_s_null") == 0) & (sub_qc > 0)
     cols = {
         "dup_count": F.when(known, F.col("n_dup")).otherwise(0),
         "nondup_count": F.when(known, F.col("n_rows") - F.col("n_dup")).otherwise(0),
-        "sub_dup_count": F.when(F.sum("n_untyped").over(ws) == 0, F.sum("n_dup").over(ws)).otherwise(0),
+        "sub_dup_count": F.when(F.col("_s_untyped") == 0, F.col("_s_dup")).otherwise(0),
         "qc_count": qc_count,
         "sub_qc_count": sub_qc,
     }
     for x in _LETTERS:
-        cols[f"_grp_{x}"] = F.when(grp_known, F.sum(f"n_qc_{x}").over(wg)).otherwise(0)
-        cols[f"_sub_{x}"] = F.when(sub_known, F.sum(f"n_qc_{x}").over(ws)).otherwise(0)
-    out = stats.select(*PROFILE_KEY, *[c.cast("bigint").alias(n) for n, c in cols.items()])
+        cols[f"_grp_{x}"] = F.when(grp_known, F.col(f"_g_{x}")).otherwise(0)
+        cols[f"_sub_{x}"] = F.when(sub_known, F.col(f"_s_{x}")).otherwise(0)
+    out = t.select(*PROFILE_KEY, *[c.cast("bigint").alias(n) for n, c in cols.items()])
     shares = {}
     for x in _LETTERS:
         shares[f"share_{x}"] = F.when(F.col("qc_count") > 0, F.col(f"_grp_{x}") / F.col("qc_count")).otherwise(0.0)

@@ -73,6 +73,11 @@ class GradingRun:
         keys = enrich.membership_keys(self.members)
         return materialized(keys, "member_keys") if self.materialize else keys
 
+    @cached_property
+    def member_key_rows(self) -> int:
+        """Rows of the distinct memberships (from Parquet metadata once materialised)."""
+        return self.member_keys.count()
+
     @cached_property
     def hot_group_keys(self) -> list:
         """Group keys with at least `policy.hot_key_rows` distinct memberships.
@@ -82,7 +87,7 @@ class GradingRun:
         runs skip the search.
         """
         threshold = self.policy.hot_key_rows
-        if self.member_keys.count() < threshold:
+        if self.member_key_rows < threshold:
             return []
         return skew.find_hot_keys(self.member_keys, profile.GROUP_KEY, threshold)
 
@@ -95,9 +100,23 @@ class GradingRun:
     def stats(self) -> DataFrame:
         return profile.membership_stats(self.member_keys, self.policy)
 
+    @cached_property
+    def hot_profile_keys(self) -> tuple[list, list]:
+        """Group keys and submission keys with at least `policy.hot_key_rows` profile rows.
+
+        Searched only for materialised runs whose memberships (an upper bound
+        on profile rows) can hold that many.
+        """
+        threshold = self.policy.hot_key_rows
+        if not self.materialize or self.member_key_rows < threshold:
+            return [], []
+        keyed = profile._submission_join_key(self.stats)
+        return (skew.find_hot_keys(self.stats, profile.GROUP_KEY, threshold),
+                skew.find_hot_keys(keyed, profile.SUBMISSION_JOIN, threshold))
+
     @cached_property
     def profile(self) -> DataFrame:
-        return profile.qc_profile(self.stats)
+        return profile.qc_profile(self.stats, *self.hot_profile_keys)
 
     @cached_property
     def grades(self) -> DataFrame:

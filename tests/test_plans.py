@@ -30,7 +30,7 @@ def test_no_python_udf_or_pairwise_join(spark, smallest, module, name):
         assert forbidden not in plan, forbidden
 
 
-@pytest.mark.parametrize("name", ["qc_validity", "final_grades", "qc_profile"])
+@pytest.mark.parametrize("name", ["qc_validity", "final_grades"])
 def test_windows_are_partitioned(spark, smallest, name):
     plan = getattr(grading_queries, name)(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
     specs = re.findall(r"windowspecdefinition\(([^,)]+)", plan)
@@ -43,3 +43,8 @@ def test_parquet_scans_prune_columns(spark, smallest):
     plan = _plan(grading_queries.final_grades(spark, smallest))
     scans = [line for line in plan.splitlines() if "ReadSchema" in line and "Org_RsltComment" in line]
     assert not scans
+
+
+def test_profile_uses_no_window(spark, smallest):
+    plan = grading_queries.qc_profile(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
+    assert "windowspecdefinition" not in plan
