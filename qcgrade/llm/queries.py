@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from qcgrade.llm import bpe_codec, packing, token_counts
+from qcgrade.llm import bpe_codec, packing, simhash, token_counts
 
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 1024
@@ -47,3 +47,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), 0, SEQUENCE_TOKENS)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose fingerprints over 3-word shingles differ in at most 3 bits."""
+    groups = simhash.near_duplicates(_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
