@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from qcgrade.llm import bpe_codec, packing, simhash, token_counts
+from qcgrade.llm import (
+    bpe_codec, embedding_duplicates, exact_search, language_crf, packing, quality_rules, simhash, token_counts,
+)
 
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 1024
@@ -24,6 +26,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(key: str, folds: int) -> Column:
+    """A fixed fold number per document, so that the same documents are always held out."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it exceeds a context of 2048 tokens."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -53,3 +60,31 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose fingerprints over 3-word shingles differ in at most 3 bits."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from four fifths of the documents."""
+    docs = _table(spark, folder, "documents")
+    held_out = _fold("doc_id", 5) == 0
+    model = language_crf.fit_language_model(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), language_crf.language("text", model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.label").alias("lang_pred"), F.col("found.share").alias("score"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of two thirds of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold("doc_id", 3) == 1
+    rules = quality_rules.fit_quality_rules(docs, _table(spark, folder, "labels").where(~held_out))
+    scored = quality_rules.with_quality(docs, rules)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest other embeddings of every hundredth embedding, by integer inner product."""
+    return exact_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings linked by a cosine of 0.9 or more."""
+    return embedding_duplicates.near_vectors(_table(spark, folder, "embeddings"))
