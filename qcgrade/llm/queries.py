@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from qcgrade.llm import (
-    bpe_codec, embedding_duplicates, exact_search, language_crf, packing, quality_rules, simhash, token_counts,
+    bpe_codec, embedding_duplicates, exact_search, language_crf, packing, quality_rules, repeated_passages, simhash,
+    token_counts,
 )
 
 CONTEXT_TOKENS = 2048
@@ -88,3 +89,12 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings linked by a cosine of 0.9 or more."""
     return embedding_duplicates.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without its passages of 400 bytes or more that repeat."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return repeated_passages.remove_repeated(docs, span=400).select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.col("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
