@@ -20,7 +20,7 @@ from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from qcgrade.llm.suffix_order import suffix_array
 from qcgrade.llm.work import free_name, stored
@@ -322,3 +322,13 @@ def remove_repeated(docs: DataFrame, text: str = "text", span: int = 400) -> Dat
     cut_texts = named.join(runs, names[:2], "left").withColumn(names[2], cut(text, names[2]))
     return cut_texts.select(*docs.columns, F.col(names[2])["kept"].alias("kept"),
                             F.col(names[2])["removed_spans"].alias("removed_spans"))
+
+
+def remaining_text(kept: str = "kept") -> Column:
+    """What `remove_repeated` left as text, without the parts of characters cut in two."""
+
+    @F.arrow_udf("string")
+    def text(kept: pa.Array) -> pa.Array:
+        return pa.array([None if k.as_py() is None else k.as_py().decode("utf-8", "ignore") for k in kept], pa.string())
+
+    return text(kept)
