@@ -33,9 +33,6 @@ VALIDITY_COLUMNS = [
     "ActGrpID", "CharID", "position", "ResultID", "ActivityID", "StartDateTime",
     "AgencyPREC", "latest_time", "is_latest", "applicable_after",
 ]
-# Copies of one duplicate beyond three repeat the middle copy exactly, so
-# spreading needs at most three.
-SPREAD_COPIES = 3
 
 
 def mixed_group_keys(mixed: DataFrame) -> DataFrame:
@@ -63,39 +60,48 @@ def mixed_timeline(timeline_keys: DataFrame) -> DataFrame:
     )
 
 
-def qc_validity(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
-                max_copies: int | None = None) -> DataFrame:
-    """Per duplicate copy of a mixed key: position, latest time, applicable_after.
-
-    `timeline` holds distinct memberships of mixed keys with their repeat
-    count `mn` (see `mixed_timeline_keys`).
+def ordered_duplicates(timeline: DataFrame) -> DataFrame:
+    """Each duplicate membership of a mixed key once, with its place in the key's timeline.
 
-    Each duplicate membership appears m times, copies adjacent: once for each
-    mixed profile row (submission) of its key. With
-    `max_copies` the copies are capped, which leaves the spread unchanged for
-    caps of three or more. Ordering uses `ordering.positioned`, so a large
-    mixed group (such as the pool) is sorted across many tasks.
+    `timeline` holds distinct memberships of mixed keys with their repeat count `mn`
+    (see `mixed_timeline_keys`). A duplicate counts `copies` times: once for each
+    stored membership and each mixed profile row (submission) of its key. `position`
+    is that of its first copy; `prev_*` and `next_*` come from the duplicates before
+    and after it. Ordering uses `ordering.positioned`, so a large mixed group (such
+    as the pool) is sorted across many tasks.
     """
-    dups = timeline.where(F.col("is_duplicate")).withColumnRenamed("mn", "_reps")
-    copies = F.col("_reps") * F.col("m")
-    if max_copies is not None:
-        copies = F.least(copies, F.lit(max_copies).cast("bigint"))
-    rows = dups.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), copies)))
-
-    g, t = F.col("AgencyPREC"), F.col("StartDateTime")
-    block_tmax = F.max(t)
-    block_tnull = F.count_if(t.isNull())
+    t = F.col("StartDateTime")
     whole = Window.partitionBy(*GROUP_KEY)
-    rows = positioned(
-        rows, GROUP_KEY, ["ActivityID", "ResultID", "_copy"], ["AgencyPREC", "StartDateTime"],
-        block_aggregates={"_tmax": block_tmax, "_tnull": block_tnull},
+    rows = timeline.where(F.col("is_duplicate")).withColumn("copies", F.col("mn") * F.col("m"))
+    return positioned(
+        rows, GROUP_KEY, ["ActivityID", "ResultID"], ["AgencyPREC", "StartDateTime"], weight="copies",
+        block_aggregates={"_tmax": F.max(t), "_tnull": F.count_if(t.isNull())},
         key_totals={
             "latest_time": F.when(F.sum("_tnull").over(whole) == 0, F.max("_tmax").over(whole))
         },
-    ).withColumnsRenamed(
-        {"prev_AgencyPREC": "_prev_g", "next_AgencyPREC": "_next_g", "prev_StartDateTime": "_prev_t"}
     )
-    rows = rows.withColumn("is_latest", t == F.col("latest_time"))
+
+
+def qc_validity(ordered: DataFrame, policy: GradingPolicy = DEFAULT_POLICY, every_copy: bool = True) -> DataFrame:
+    """Per duplicate copy of a mixed key: position, latest time, applicable_after.
+
+    `ordered` comes from `ordered_duplicates`. Copies of a duplicate are neighbours
+    of each other. Those between its first and last copy are all alike, so without
+    `every_copy` one of them stands for the rest.
+    """
+    copies = F.col("copies")
+    one = F.lit(1).cast("bigint")
+    numbers = F.sequence(one, copies) if every_copy else F.array_distinct(F.array(one, F.least(one + 1, copies), copies))
+    rows = ordered.withColumn("_copy", F.explode(numbers))
+    first, last = F.col("_copy") == 1, F.col("_copy") == copies
+    g, t = F.col("AgencyPREC"), F.col("StartDateTime")
+    rows = rows.withColumns({
+        "position": F.col("position") + F.col("_copy") - 1,
+        "_prev_g": F.when(first, F.col("prev_AgencyPREC")).otherwise(g),
+        "_prev_t": F.when(first, F.col("prev_StartDateTime")).otherwise(t),
+        "_next_g": F.when(last, F.col("next_AgencyPREC")).otherwise(g),
+        "is_latest": t == F.col("latest_time"),
+    })
     ts = "timestamp_ntz"
     first_worse = F.when(F.col("position") != 1, F.lit(False)).otherwise(g > F.col("_next_g"))
     offset = t + F.expr(f"INTERVAL {int(policy.applicable_offset_seconds)} SECONDS")
@@ -112,8 +118,8 @@ def qc_validity(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
 
 
 def worst_grade_per_timestamp(timeline: DataFrame) -> DataFrame:
-    # Repeated memberships change neither the worst grade nor the distinct count.
     """Worst duplicate grade per mixed group key and time (null if a grade is null)."""
+    # Repeated memberships change neither the worst grade nor the distinct count.
     return timeline.where(F.col("is_duplicate")).groupBy(*GROUP_KEY, "StartDateTime").agg(
         null_aware_max(F.col("AgencyPREC")).alias("worst_grade"),
         F.countDistinct("ResultID").cast("bigint").alias("n_duplicates"),
@@ -137,9 +143,9 @@ def spread_matches(timeline: DataFrame, thresholds: DataFrame, hot: list | None
     return joined.where((r <= F.col("lo")) | (r > F.col("hi")))
 
 
-def spread_grades(timeline: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
+def spread_grades(timeline: DataFrame, ordered: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
                   hot: list | None = None) -> DataFrame:
     """Distinct (ResultID, spread_grade) pairs taken by time from mixed groups."""
-    validity = qc_validity(timeline, policy, max_copies=SPREAD_COPIES)
+    validity = qc_validity(ordered, policy, every_copy=False)
     matches = spread_matches(timeline, spread_thresholds(validity), hot)
     return matches.select("ResultID", "spread_grade").distinct()

@@ -23,22 +23,15 @@ from qcgrade.operators import anomalies as an
 from qcgrade.operators import enrich, profile, resolve, skew, spread
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 from qcgrade.sources.readers import SourceTables, read_tables
-from qcgrade.sources.sinks import checkpoint_base, work_location
+from qcgrade.sources.sinks import checkpoint_base, stored
 
 
 def materialized(df: DataFrame, name: str) -> DataFrame:
     """`df` written once as Parquet under the checkpoint directory and read back.
 
-    Unlike `Dataset.checkpoint`, this computes `df` in a single job, and the
-    columnar copy lets later readers prune columns and push filters. Without
-    a checkpoint directory `df` is returned unchanged.
+    Without a checkpoint directory `df` is returned unchanged.
     """
-    spark = df.sparkSession
-    if not checkpoint_base(spark):
-        return df
-    path = work_location(spark, name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return stored(df, name) if checkpoint_base(df.sparkSession) else df
 
 
 class GradingRun:
@@ -135,13 +128,17 @@ class GradingRun:
     def timeline(self) -> DataFrame:
         return spread.mixed_timeline(self.timeline_keys)
 
+    @cached_property
+    def ordered_duplicates(self) -> DataFrame:
+        return spread.ordered_duplicates(self.timeline_keys)
+
     @cached_property
     def validity(self) -> DataFrame:
-        return spread.qc_validity(self.timeline_keys, self.policy)
+        return spread.qc_validity(self.ordered_duplicates, self.policy)
 
     @cached_property
     def spread(self) -> DataFrame:
-        return spread.spread_grades(self.timeline_keys, self.policy, self.hot_group_keys)
+        return spread.spread_grades(self.timeline_keys, self.ordered_duplicates, self.policy, self.hot_group_keys)
 
     # -- resolution ----------------------------------------------------------
     @cached_property

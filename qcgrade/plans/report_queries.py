@@ -153,7 +153,7 @@ def mixed_group_spread_summary(spark: SparkSession, location: str) -> DataFrame:
         F.countDistinct(F.when(dup, F.col("AgencyPREC"))).cast("bigint").alias("distinct_grades"),
         F.countDistinct("ResultID").cast("bigint").alias("results"),
     )
-    validity = spread.qc_validity(tl, run.policy, max_copies=spread.SPREAD_COPIES)
+    validity = spread.qc_validity(run.ordered_duplicates, run.policy, every_copy=False)
     matched = spread.spread_matches(tl, spread.spread_thresholds(validity), run.hot_group_keys)
     spread_n = matched.groupBy(*GROUP_KEY).agg(F.countDistinct("ResultID").alias("_spread"))
     out = base.join(spread_n, GROUP_KEY, "left").withColumn(

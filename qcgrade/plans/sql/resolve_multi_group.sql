@@ -1,3 +1,3 @@
 -- resolve_multi_group: appended to the common grading expressions.
-SELECT p.ResultID, k.k, p.p1 AS grade
-FROM pass1 p JOIN kcount k ON k.ResultID = p.ResultID WHERE k.k > 1
+SELECT p.ResultID, k.k, p.prelim_DQL AS grade
+FROM resolved p JOIN kcount k ON k.ResultID = p.ResultID WHERE k.k > 1

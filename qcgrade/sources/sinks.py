@@ -152,3 +152,14 @@ def work_location(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) first")
     return f"{base.rstrip('/')}/{name}-{new_version_id()}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """`df` written once as Parquet below the checkpoint directory and read back.
+
+    Unlike `Dataset.checkpoint`, this computes `df` in a single job, and the
+    columnar copy lets later readers prune columns and push filters.
+    """
+    path = work_location(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
