@@ -10,6 +10,7 @@ whose rest has some length takes the k-th slot of that length.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
@@ -17,15 +18,19 @@ from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
-from tokenizers import Tokenizer
 
-from qcgrade.llm.text_pieces import PieceTable, byte_batches
+from qcgrade.llm.bpe_codec import codec
+from qcgrade.llm.text_pieces import PIECE, byte_batches
 from qcgrade.llm.work import stored
 
 # Task counts above this many rows are joined by a shuffle instead of a broadcast.
 BROADCAST_ROWS = 1_000_000
+PART_CHARACTERS = 1 << 20
+# How byte-level vocabularies split text into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Part(NamedTuple):
@@ -127,15 +132,25 @@ def powers_of_two(last: Pattern) -> list[Pattern]:
 
 
 @lru_cache(maxsize=2)
-def id_table(tokenizer_file: str) -> PieceTable:
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+def text_encoder(tokenizer_file: str) -> tiktoken.Encoding:
+    """A fast encoder for a byte-level BPE vocabulary file whose ids follow its merge order.
+
+    It gives the ids that the `tokenizers` library gives, special strings in a text included.
+    """
+    own = codec(tokenizer_file)
+    if any(i != rank + 256 for rank, i in own.merges.values()):
+        raise ValueError(f"the ids of {tokenizer_file} do not follow its merges")
+    ranks = {token: i for i, token in enumerate(own.token_bytes) if token and i not in own.specials.values()}
+    return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=own.specials)
 
-    def ids(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return PieceTable(ids, [t.content for t in tokenizer.get_added_tokens_decoder().values()])
+def text_ids(encoder: tiktoken.Encoding, text: str) -> bytes:
+    """Ids of a whole text; long ones are encoded in parts that no token crosses."""
+    if len(text) <= PART_CHARACTERS or any(s in text for s in encoder.special_tokens_set):
+        parts = [text]
+    else:
+        parts = map("".join, byte_batches(PIECE.findall(text), PART_CHARACTERS))
+    return b"".join(array("I", encoder.encode(p, allowed_special="all")).tobytes() for p in parts)
 
 
 def tokenised(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_id: int, size: int) -> DataFrame:
@@ -148,12 +163,12 @@ def tokenised(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_id:
     schema = f"`{key}` {dict(docs.dtypes)[key]}, ids binary, n long, task int, full_rank long, rest int, rest_rank long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, task = id_table(tokenizer_file), TaskContext.get().partitionId()
+        encoder, task = text_encoder(tokenizer_file), TaskContext.get().partitionId()
         seen: dict[int, int] = defaultdict(int)
         for rows in batches:
             at = 0
             for texts in byte_batches((t.as_py() or "" for t in rows.column(1)), 4 << 20):
-                ids = [b"".join(v) + end for v in table.values(texts)]
+                ids = [text_ids(encoder, t) + end for t in texts]
                 n = [len(i) // 4 for i in ids]
                 full_rank, rest_rank = [], []
                 for tokens in n:
