@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
+from array import array
 from functools import lru_cache
 from typing import Iterator
 
@@ -19,7 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, functions as F
 from tokenizers import pre_tokenizers
 
-from qcgrade.llm.text_pieces import PieceTable, byte_batches
+from qcgrade.llm.text_pieces import LATIN_WORD, PieceTable, byte_batches
+
+PLAIN_WORD = re.compile(LATIN_WORD)
+# Characters of text whose new words are merged together; a merge costs little more for many words.
+WORD_BATCH = 6 << 20
 
 
 def byte_characters() -> list[str]:
@@ -42,7 +48,7 @@ class BytePairCodec:
         vocab: dict[str, int] = spec["model"]["vocab"]
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
         to_byte = {c: b for b, c in enumerate(byte_characters())}
-        self.id_of_char = {c: vocab[c] for c in to_byte}
+        self.id_of_byte = np.array([vocab[c] for c in byte_characters()])
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, merge in enumerate(spec["model"]["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
@@ -53,55 +59,79 @@ class BytePairCodec:
                 self.token_bytes[i] = bytes(to_byte[c] for c in token)
         for token, i in self.specials.items():
             self.token_bytes[i] = token.encode()
+        if any(i != rank + 256 for rank, i in self.merges.values()):
+            raise ValueError(f"the ids of {tokenizer_file} do not follow its merges")
+        self.no_symbol = len(self.token_bytes)
+        pairs = sorted((a * (self.no_symbol + 1) + b, i) for (a, b), (_, i) in self.merges.items())
+        self.pairs, self.made = np.array(pairs).reshape(-1, 2).T.copy()
         self.split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece, as little-endian 32-bit integers."""
-        words: dict[str, int] = {}  # byte characters of a word -> its number
+        words: dict[str, int] = {}  # each distinct word and its number
         in_piece: list[list[int]] = []
         for piece in pieces:
             if piece in self.specials:
                 in_piece.append([-self.specials[piece] - 1])
+            elif PLAIN_WORD.fullmatch(piece):
+                in_piece.append([words.setdefault(piece, len(words))])
             else:
-                in_piece.append([words.setdefault(w, len(words)) for w, _ in self.split.pre_tokenize_str(piece)])
+                in_piece.append([words.setdefault(piece[a:b], len(words))
+                                 for _, (a, b) in self.split.pre_tokenize_str(piece)])
         ids = self.encode_words(list(words))
-        return [np.array([i for n in numbers for i in (ids[n] if n >= 0 else [-n - 1])], "<i4").tobytes()
-                for numbers in in_piece]
-
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of each word (given in byte characters) after all merges."""
-        merges, symbols, starts = self.merges, [], []
-        for word in words:
-            starts.append(len(symbols))
-            symbols += map(self.id_of_char.__getitem__, word)
-            symbols.append(-1)  # ends a word; no pair holds it
-        following = list(range(1, len(symbols) + 1))
-        before = list(range(-1, len(symbols) - 1))
-
+        return [b"".join([ids[n] if n >= 0 else array("i", [-n - 1]).tobytes() for n in numbers]) for numbers in in_piece]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word after all merges, as little-endian 32-bit integers."""
+        if not words:
+            return []
+        data = np.frombuffer("\0".join([*words, ""]).encode(), np.uint8)
+        symbols = self.id_of_byte[data]
+        ends = np.cumsum([len(w.encode()) + 1 for w in words]) - 1
+        symbols[ends] = self.no_symbol  # ends a word; no pair holds it
+        following, before = np.arange(1, len(symbols) + 1), np.arange(-1, len(symbols) - 1)
+
+        # Merges are named by the id they make, which grows with their rank.
         positions: dict[int, list[int]] = {}
-        for at, pair in enumerate(zip(symbols, symbols[1:])):
-            if pair in merges:
-                positions.setdefault(merges[pair][0], []).append(at)
-        active = list(positions)
-        heapq.heapify(active)
+        active: list[int] = []
+
+        def note(made: np.ndarray, at: np.ndarray) -> None:
+            for m, p in zip(made[made >= 0].tolist(), at[made >= 0].tolist()):
+                if m in positions:
+                    positions[m].append(p)
+                else:
+                    positions[m] = [p]
+                    heapq.heappush(active, m)
+
+        note(self.merged(symbols[:-1], symbols[1:]), np.arange(len(symbols) - 1))
         while active:
-            rank = heapq.heappop(active)
-            for at in sorted(positions.pop(rank)):
-                other = following[at]
-                found = merges.get((symbols[at], symbols[other])) if symbols[at] >= 0 else None
-                if found is None or found[0] != rank:
-                    continue  # an overlapping or better merge took one of the two
-                symbols[at], symbols[other] = found[1], -2
-                after, left = following[other], before[at]
-                following[at], before[after] = after, at
-                for start, pair in ((at, (found[1], symbols[after])), (left, (symbols[left], found[1]))):
-                    if start >= 0 and (new := merges.get(pair)):
-                        if new[0] not in positions:
-                            positions[new[0]] = []
-                            heapq.heappush(active, new[0])
-                        positions[new[0]].append(start)
-        ends = starts[1:] + [len(symbols)]
-        return [[s for s in symbols[a:b] if s >= 0] for a, b in zip(starts, ends)]
+            new = heapq.heappop(active)
+            at = np.unique(positions.pop(new))
+            other = following[at]
+            left = self.merged(symbols[at], symbols[other]) == new  # other merges may have taken one of the two
+            at, other = at[left], other[left]
+            if len(at) and symbols[at[0]] == symbols[other[0]]:  # in a run of equal symbols, every second pair
+                free, taken = [], -1
+                for i, (one, two) in enumerate(zip(at.tolist(), other.tolist())):
+                    if one != taken:
+                        free.append(i)
+                        taken = two
+                at, other = at[free], other[free]
+            symbols[at], symbols[other] = new, self.no_symbol
+            after = following[other]
+            following[at], before[after] = after, at
+            prior = before[at]  # -1 for the first word, where the last end mark stands in
+            note(self.merged(np.full(len(at), new), symbols[after]), at)
+            note(self.merged(symbols[prior], np.full(len(at), new)), prior)
+        kept = symbols != self.no_symbol
+        ids, last = symbols[kept].astype("<i4").tobytes(), 4 * np.cumsum(kept)[ends]
+        return [ids[a:b] for a, b in zip([0, *last.tolist()], last.tolist())]
+
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id that each pair of ids merges to, or -1."""
+        pair = left * (self.no_symbol + 1) + right
+        at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == pair, self.made[at], -1)
 
     def decode(self, ids: list[int]) -> str:
         """The text of a sequence of ids, special tokens written out."""
@@ -138,7 +168,7 @@ def encode(text: Column | str, tokenizer_file: str) -> Column:
         table = id_table(tokenizer_file)
         for texts in batches:
             out: list[bytes] = []
-            for batch in byte_batches(t.as_py() or "" for t in texts):
+            for batch in byte_batches((t.as_py() or "" for t in texts), WORD_BATCH):
                 out += map(b"".join, table.values(batch))
             yield id_lists(out)
 
@@ -152,6 +182,7 @@ def decode(ids: Column | str, tokenizer_file: str) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(tokenizer_file)
         for lists in batches:
-            yield pa.array([own.decode(i.as_py() or []) for i in lists], pa.string())
+            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+            yield pa.array([own.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return decoded(ids)

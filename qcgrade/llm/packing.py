@@ -138,8 +138,6 @@ def text_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     It gives the ids that the `tokenizers` library gives, special strings in a text included.
     """
     own = codec(tokenizer_file)
-    if any(i != rank + 256 for rank, i in own.merges.values()):
-        raise ValueError(f"the ids of {tokenizer_file} do not follow its merges")
     ranks = {token: i for i, token in enumerate(own.token_bytes) if token and i not in own.specials.values()}
     return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=own.specials)
 

@@ -1,9 +1,10 @@
 """Splits texts where no tokenizer rule looks across, so pieces can be tokenised alone.
 
 A piece is a run of non-space characters with at most one white-space character
-before it, or white space that belongs to no following word. Byte-level and
-word-end BPE vocabularies both start a new token run at every such boundary, so
-the tokens of a text are the tokens of its pieces in order. Text corpora repeat
+before it, or white space that belongs to no following word; a plain Latin word is
+parted from the punctuation after it. Byte-level and word-end BPE vocabularies both
+start a new token run at every such boundary, so the tokens of a text are the
+tokens of its pieces in order. Text corpora repeat
 their pieces, so each distinct piece is tokenised once and its result reused.
 """
 
@@ -14,7 +15,9 @@ from typing import Any, Callable, Iterable, Sequence
 
 # Unicode white space; Python's own \s also holds four separators that vocabularies don't.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-PIECE = re.compile(f"[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
+# A word of Latin letters, up to white space or an ASCII sign, with a space before it or not.
+LATIN_WORD = r" ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+(?=[\0-/:-@\[-`{-\x7f]|\Z)"
+PIECE = re.compile(f"{LATIN_WORD}|[{SPACE}]?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 BATCH_BYTES = 1 << 20
 REMEMBERED_PIECES = 600_000
 
