@@ -200,7 +200,7 @@ def language(text: Column | str, model: LanguageModel) -> Column:
         known = WordScores(model)
         for texts in batches:
             found: list[tuple[str, float]] = []
-            for batch in byte_batches((t.as_py() or "" for t in texts), 4 << 20):
+            for batch in byte_batches((t.as_py() or "" for t in texts), 2 << 20):
                 found += label_texts(batch, known)
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],

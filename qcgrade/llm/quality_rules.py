@@ -9,10 +9,13 @@ scoring a corpus runs no model code.
 from __future__ import annotations
 
 import re
+import string
 from dataclasses import dataclass
 from functools import reduce
 from operator import add, and_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
@@ -23,22 +26,34 @@ Test = tuple[str, str, float]  # statistic, "<=" or ">", threshold
 SAMPLE_ROWS = 20_000
 
 
-def text_statistics(text: Column) -> dict[str, Column]:
-    """Statistics of a whole text; null counts as empty."""
-    text = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.length(text), F.lit(1))
-    words = F.split(text, r"\s+")
-    count = lambda pattern: F.regexp_count(text, F.lit(pattern))
-    return {
-        "characters": F.length(text).cast("double"),
-        "word_length": F.length(text) / F.size(words),
-        "distinct_words": F.size(F.array_distinct(words)) / F.size(words),
-        "capitals": count(r"\p{Lu}") / chars,
-        "digits": count(r"\p{N}") / chars,
-        "symbols": count(r"[^\p{L}\p{N}\s.,]") / chars,
-        "full_stops": count(r"[.,]") / chars,
-        "lines": count(r"\n") / chars,
-    }
+def _byte_kinds() -> np.ndarray:
+    """The kind of each UTF-8 byte: 0 other, 1 capital, 2 digit, 3 full stop or comma, 4 other sign, 5 line end."""
+    kinds = np.zeros(256, np.uint8)
+    for kind, characters in enumerate([string.ascii_uppercase, string.digits, ".,", string.punctuation, "\n"], 1):
+        at = np.frombuffer(characters.encode(), np.uint8)
+        kinds[at[kinds[at] == 0]] = kind
+    return kinds
+
+
+STATISTICS = ["bytes", "word_length", "distinct_words", "capitals", "digits", "stops", "signs", "lines"]
+BYTE_KINDS = _byte_kinds()
+
+
+def text_statistics(text: Column | str) -> Column:
+    """Statistics of a whole text as a struct of doubles; null counts as empty."""
+
+    @F.arrow_udf(", ".join(f"{s} double" for s in STATISTICS))
+    def measured(texts: pa.Array) -> pa.Array:
+        rows = np.zeros((len(texts), len(STATISTICS)))
+        for row, text in zip(rows, texts):
+            text = text.as_py() or ""
+            data, words = np.frombuffer(text.encode(), np.uint8), text.split()
+            size, count = max(1, len(data)), max(1, len(words))
+            kinds = np.bincount(BYTE_KINDS[data], minlength=6)
+            row[:] = len(data), len(text) / count, len(set(words)) / count, *(kinds[1:] / size)
+        return pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], STATISTICS)
+
+    return measured(text)
 
 
 def tree_rules(debug_string: str, names: list[str]) -> list[tuple[Test, ...]]:
@@ -84,9 +99,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     share = min(1.0, sample_rows / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64("_key"), F.lit(1 << 20)) < F.lit(share * (1 << 20))).limit(sample_rows)
     examples = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
-    statistics = text_statistics(F.col("_text"))
-    names = list(statistics)
-    examples = stored(examples.select("label", *[c.alias(n) for n, c in statistics.items()]), "quality-examples")
+    names = STATISTICS
+    examples = stored(examples.select("label", text_statistics("_text").alias("_is")).select("label", "_is.*"), "quality-examples")
     if examples.select("label").distinct().count() < 2:
         return QualityRules({}, 0.0)
     vectors = examples.withColumn("features", array_to_vector(F.array(*names)))
@@ -103,7 +117,6 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
 
 def with_quality(docs: DataFrame, rules: QualityRules, text: str = "text", column: str = "score") -> DataFrame:
     """`docs` with each whole text's quality score (0 to 1) in `column`; null counts as empty."""
-    statistics = text_statistics(F.col(text))
-    named = docs.select(F.struct("*").alias("_row"), *[c.alias(n) for n, c in statistics.items()])
     kept = [c for c in docs.columns if c.lower() != column.lower()]
+    named = docs.select(F.struct("*").alias("_row"), text_statistics(text).alias("_is")).select("_row", "_is.*")
     return named.select(*[F.col("_row").getField(c).alias(c) for c in kept], rules.score().alias(column))

@@ -14,12 +14,15 @@ from qcgrade.llm import (
     bpe_codec, embedding_duplicates, exact_search, language_crf, packing, quality_rules, repeated_passages, simhash,
     token_counts,
 )
+from qcgrade.llm.work import small_batches
 
 CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    if name == "documents":
+        small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -27,8 +27,8 @@ from qcgrade.llm.work import free_name, stored
 
 KEY_BYTES = 32
 # Long texts are read in parts of this many bytes, and segments compared in groups of as many.
-PART_BYTES = 1 << 20
-GROUP_BYTES = 2 << 20
+PART_BYTES = 1 << 19
+GROUP_BYTES = 1 << 20
 END = 0xFF  # ends a segment; no UTF-8 text holds this byte
 FACTOR = 0x9E3779B97F4A7C15
 

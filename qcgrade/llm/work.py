@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from qcgrade.sources.sinks import work_location
 
 
+ROWS_PER_BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> SparkSession:
+    """`spark`, set to hand Python at most 1,000 rows at a time: whole texts can be long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+    return spark
+
+
 def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """`df` written once below the session's shared checkpoint folder and read back.
 
