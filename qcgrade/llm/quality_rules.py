@@ -11,8 +11,6 @@ from __future__ import annotations
 import re
 import string
 from dataclasses import dataclass
-from functools import reduce
-from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +22,7 @@ from qcgrade.llm.work import stored
 
 Test = tuple[str, str, float]  # statistic, "<=" or ">", threshold
 SAMPLE_ROWS = 20_000
+FIT_TASKS = 2
 
 
 def _byte_kinds() -> np.ndarray:
@@ -69,8 +68,9 @@ def tree_rules(debug_string: str, names: list[str]) -> list[tuple[Test, ...]]:
     return rules
 
 
-def rule_column(rule: tuple[Test, ...]) -> Column:
-    return reduce(and_, (F.col(s) <= t if op == "<=" else F.col(s) > t for s, op, t in rule))
+def rule_condition(rule: tuple[Test, ...]) -> str:
+    """A rule as an SQL condition over the columns of `text_statistics`."""
+    return " AND ".join(f"{statistic} {op} {threshold!r}D" for statistic, op, threshold in rule)
 
 
 @dataclass(frozen=True)
@@ -82,12 +82,12 @@ class QualityRules:
 
     def score(self) -> Column:
         """Probability (0 to 1) of good quality, over the columns of `text_statistics`."""
-        terms = [F.when(rule_column(r), F.lit(w)).otherwise(F.lit(0.0)) for r, w in self.weights.items()]
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-reduce(add, terms, F.lit(self.intercept))))
+        terms = [f"{self.intercept!r}D", *(f"if({rule_condition(r)}, {w!r}D, 0D)" for r, w in self.weights.items())]
+        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
 def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-                      label: str = "quality", sample_rows: int = SAMPLE_ROWS, trees: int = 20,
+                      label: str = "quality", sample_rows: int = SAMPLE_ROWS, trees: int = 10,
                       depth: int = 3, penalty: float = 0.001) -> QualityRules:
     """Learns rules from labelled documents, label 1 being good quality.
 
@@ -101,6 +101,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     examples = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).join(F.broadcast(chosen), "_key")
     names = STATISTICS
     examples = stored(examples.select("label", text_statistics("_text").alias("_is")).select("label", "_is.*"), "quality-examples")
+    examples = examples.coalesce(FIT_TASKS)  # a bounded sample, read many times
     if examples.select("label").distinct().count() < 2:
         return QualityRules({}, 0.0)
     vectors = examples.withColumn("features", array_to_vector(F.array(*names)))
@@ -109,8 +110,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, key: str = "doc_id", t
     if not rules:
         return QualityRules({}, 0.0)
     matched = examples.select("label", array_to_vector(
-        F.array(*[rule_column(r).cast("double") for r in rules])).alias("features"))
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=100).fit(matched)
+        F.expr(f"array({', '.join(f'if({rule_condition(r)}, 1D, 0D)' for r in rules)})")).alias("features"))
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=30).fit(matched)
     weights = {r: float(w) for r, w in zip(rules, lasso.coefficients) if w}
     return QualityRules(weights, float(lasso.intercept))
 
