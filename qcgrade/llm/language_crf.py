@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from qcgrade.llm.text_pieces import byte_batches
+from qcgrade.llm.work import release_memory
 
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -205,5 +206,7 @@ def language(text: Column | str, model: LanguageModel) -> Column:
             yield pa.StructArray.from_arrays(
                 [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["label", "share"])
+        del known
+        release_memory()
 
     return labelled(text)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from qcgrade.llm.bpe_codec import codec
 from qcgrade.llm.text_pieces import PIECE, byte_batches
-from qcgrade.llm.work import stored
+from qcgrade.llm.work import release_memory, stored
 
 # Task counts above this many rows are joined by a shuffle instead of a broadcast.
 BROADCAST_ROWS = 1_000_000
@@ -180,6 +180,7 @@ def tokenised(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_id:
                      pa.array([t % size for t in n], pa.int32()), pa.array(rest_rank, pa.int64())],
                     [key, "ids", "n", "task", "full_rank", "rest", "rest_rank"])
                 at += len(n)
+        release_memory()
 
     return docs.select(key, text).mapInArrow(run, schema)
 

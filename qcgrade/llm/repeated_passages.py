@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from qcgrade.llm.suffix_order import suffix_array
-from qcgrade.llm.work import free_name, stored
+from qcgrade.llm.work import free_name, release_memory, stored
 
 KEY_BYTES = 32
 # Long texts are read in parts of this many bytes, and segments compared in groups of as many.
@@ -156,6 +156,7 @@ def text_segments(texts: DataFrame, span: int) -> DataFrame:
                     "text_hash": batch.column("text_hash").take(pa.array(row)),
                     "bytes": batch.column("bytes").take(pa.array(row)), "start": start, "count": count,
                     "key": key.view(np.int64), "content": content.view(np.int64), "repeats": repeats})
+        release_memory()
 
     return texts.mapInArrow(
         run, "text_hash long, bytes int, start long, count long, key long, content long, repeats boolean")
@@ -227,6 +228,7 @@ def compared(segments: DataFrame, span: int, buckets: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "bucket": pa.array([bucket[part[0]]], pa.int32()), "key": [0], "content": [0], "low": [0], "high": [0],
                         "hashes": [hashes[part].tobytes()], "places": [places[part].tobytes()]})
+        release_memory()
 
     return segments.mapInArrow(
         run, "bucket int, key long, content long, low long, high long, hashes binary, places binary")
