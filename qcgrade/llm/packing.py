@@ -13,7 +13,6 @@ from __future__ import annotations
 from array import array
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import Iterator, NamedTuple
 
 import numpy as np
@@ -22,7 +21,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from qcgrade.llm.bpe_codec import codec
+from qcgrade.llm.bpe_codec import BytePairCodec
 from qcgrade.llm.text_pieces import PIECE, byte_batches
 from qcgrade.llm.work import release_memory, stored
 
@@ -131,13 +130,12 @@ def powers_of_two(last: Pattern) -> list[Pattern]:
     return out
 
 
-@lru_cache(maxsize=2)
 def text_encoder(tokenizer_file: str) -> tiktoken.Encoding:
     """A fast encoder for a byte-level BPE vocabulary file whose ids follow its merge order.
 
     It gives the ids that the `tokenizers` library gives, special strings in a text included.
     """
-    own = codec(tokenizer_file)
+    own = BytePairCodec(tokenizer_file)
     ranks = {token: i for i, token in enumerate(own.token_bytes) if token and i not in own.specials.values()}
     return tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=own.specials)
 
@@ -180,6 +178,7 @@ def tokenised(docs: DataFrame, key: str, text: str, tokenizer_file: str, end_id:
                      pa.array([t % size for t in n], pa.int32()), pa.array(rest_rank, pa.int64())],
                     [key, "ids", "n", "task", "full_rank", "rest", "rest_rank"])
                 at += len(n)
+        del encoder
         release_memory()
 
     return docs.select(key, text).mapInArrow(run, schema)

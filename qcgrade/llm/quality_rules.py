@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import string
 from dataclasses import dataclass
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +19,20 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 
-from qcgrade.llm.work import stored
+from qcgrade.llm.work import release_memory, stored
 
 Test = tuple[str, str, float]  # statistic, "<=" or ">", threshold
 SAMPLE_ROWS = 20_000
 FIT_TASKS = 2
 
 
-def _byte_kinds() -> np.ndarray:
+def _byte_kinds() -> bytes:
     """The kind of each UTF-8 byte: 0 other, 1 capital, 2 digit, 3 full stop or comma, 4 other sign, 5 line end."""
     kinds = np.zeros(256, np.uint8)
     for kind, characters in enumerate([string.ascii_uppercase, string.digits, ".,", string.punctuation, "\n"], 1):
         at = np.frombuffer(characters.encode(), np.uint8)
         kinds[at[kinds[at] == 0]] = kind
-    return kinds
+    return kinds.tobytes()
 
 
 STATISTICS = ["bytes", "word_length", "distinct_words", "capitals", "digits", "stops", "signs", "lines"]
@@ -42,15 +43,17 @@ def text_statistics(text: Column | str) -> Column:
     """Statistics of a whole text as a struct of doubles; null counts as empty."""
 
     @F.arrow_udf(", ".join(f"{s} double" for s in STATISTICS))
-    def measured(texts: pa.Array) -> pa.Array:
-        rows = np.zeros((len(texts), len(STATISTICS)))
-        for row, text in zip(rows, texts):
-            text = text.as_py() or ""
-            data, words = np.frombuffer(text.encode(), np.uint8), text.split()
-            size, count = max(1, len(data)), max(1, len(words))
-            kinds = np.bincount(BYTE_KINDS[data], minlength=6)
-            row[:] = len(data), len(text) / count, len(set(words)) / count, *(kinds[1:] / size)
-        return pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], STATISTICS)
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            rows = np.zeros((len(texts), len(STATISTICS)))
+            for row, text in zip(rows, texts):
+                text = text.as_py() or ""
+                data, words = text.encode().translate(BYTE_KINDS), text.split()
+                size, count = max(1, len(data)), max(1, len(words))
+                kinds = [data.count(kind) / size for kind in range(1, 6)]
+                row[:] = len(data), len(text) / count, len(set(words)) / count, *kinds
+            yield pa.StructArray.from_arrays([pa.array(c) for c in rows.T.copy()], STATISTICS)
+        release_memory()
 
     return measured(text)
 

@@ -10,7 +10,8 @@ these cases are compared by their suffixes.
 For that, segments are sorted by key and cut into phrases at word ends. A suffix
 array over the phrases, with the bytes that neighbours share, groups what follows a
 phrase start; together with the bytes before it, that names every string. Keys with
-very many segments spread over several tasks. Their strings that are strings are compared across tasks by hash, so no task holds all segments of a key.
+very many segments spread over several tasks. Their strings are compared across tasks
+by hash, so no task holds all segments of a key.
 """
 
 from __future__ import annotations
@@ -156,6 +157,7 @@ def text_segments(texts: DataFrame, span: int) -> DataFrame:
                     "text_hash": batch.column("text_hash").take(pa.array(row)),
                     "bytes": batch.column("bytes").take(pa.array(row)), "start": start, "count": count,
                     "key": key.view(np.int64), "content": content.view(np.int64), "repeats": repeats})
+        hash_tables.cache_clear()
         release_memory()
 
     return texts.mapInArrow(
@@ -228,6 +230,7 @@ def compared(segments: DataFrame, span: int, buckets: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "bucket": pa.array([bucket[part[0]]], pa.int32()), "key": [0], "content": [0], "low": [0], "high": [0],
                         "hashes": [hashes[part].tobytes()], "places": [places[part].tobytes()]})
+        hash_tables.cache_clear()
         release_memory()
 
     return segments.mapInArrow(

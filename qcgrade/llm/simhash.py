@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from qcgrade.llm.components import connected_components
-from qcgrade.llm.work import free_name, stored
+from qcgrade.llm.work import free_name, release_memory, stored
 
 SEED = 42
 # Fingerprints of one cell compared by one task; larger cells are split into pairs of blocks.
@@ -51,8 +51,10 @@ def fingerprint(text: Column | str, shingle: int = 3) -> Column:
     """
 
     @F.arrow_udf("long")
-    def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array([simhash(t.as_py(), shingle) for t in texts], pa.int64())
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([simhash(t.as_py(), shingle) for t in texts], pa.int64())
+        release_memory()
 
     return hashed(text)
 
