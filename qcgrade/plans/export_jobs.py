@@ -134,23 +134,27 @@ def write_back_plan(results: DataFrame, review: DataFrame) -> DataFrame:
     )
 
 
-def write_back_final_grades(spark: SparkSession, location: str) -> DataFrame:
-    """Per results row: status, stored DQL before and after the merge, and whether it changed."""
-    run = GradingRun.from_location(spark, location)
-    return write_back_plan(run.tables.results, run.review).select(*WRITE_BACK_COLUMNS)
-
-
-def write_back_job(spark: SparkSession, input_location: str, output_location: str) -> str:
+def write_back_job(spark: SparkSession, input_location: str, output_location: str) -> DataFrame:
     """Publish the results table with accepted final grades merged into StoredDQL.
 
+    Returns each results row's status, its stored DQL before and after the merge,
+    and whether it took a new grade.
+
     Every other column and row is copied unchanged. Running the job again on
     its own output gives the same table, because stored grades do not
     influence grading.
     """
     run = GradingRun.from_location(spark, input_location)
     results = run.tables.results
-    merged = write_back_plan(results, run.review).withColumn("StoredDQL", F.col("new_StoredDQL"))
-    return sinks.publish_parquet(merged.select(*results.columns), output_location)
+    plan = sinks.stored(write_back_plan(results, run.review), "write_back_plan")
+    merged = plan.withColumn("StoredDQL", F.col("new_StoredDQL"))
+    sinks.publish_parquet(merged.select(*results.columns), output_location)
+    return plan.select(*WRITE_BACK_COLUMNS)
+
+
+def write_back_final_grades(spark: SparkSession, location: str) -> DataFrame:
+    """Merge accepted grades into a stored copy of the results; returns what changed per row."""
+    return write_back_job(spark, location, sinks.work_location(spark, "write_back_final_grades"))
 
 
 def quarantine_job(spark: SparkSession, input_location: str, output_location: str) -> str:

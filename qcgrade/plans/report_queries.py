@@ -14,7 +14,9 @@ from qcgrade.operators import audits, detection, reports, resolve, spread
 from qcgrade.operators.anomalies import REVIEW_TRIGGER_CODES
 from qcgrade.operators.enrich import attach_activity
 from qcgrade.operators.profile import GROUP_KEY, graded_profile
+from qcgrade.plans import export_jobs
 from qcgrade.plans.grading_run import GradingRun
+from qcgrade.sources import sinks
 from qcgrade.sources.readers import read_tables
 
 
@@ -359,9 +361,13 @@ def ambient_percentile_anomalies(spark: SparkSession, location: str, standards:
 # -- source table audits ------------------------------------------------------------
 
 def validate_inputs(spark: SparkSession, location: str) -> DataFrame:
-    """Input rows that break links or codes grading relies on, one row per issue."""
-    run = _run(spark, location)
-    return audits.validate_inputs(run.tables, run.classified)
+    """Input rows that break links or codes grading relies on, one row per issue.
+
+    The rows are written to a quarantine table and returned from there.
+    """
+    quarantine = sinks.work_location(spark, "quarantine")
+    version = export_jobs.quarantine_job(spark, location, quarantine)
+    return sinks.read_published_parquet(spark, quarantine, version)
 
 
 def orphan_results(spark: SparkSession, location: str) -> DataFrame:

@@ -10,6 +10,10 @@ the operator of the output location removes them.
 CSV follows the review file's conventions: a header row, null written as
 `NA`, empty text as a quoted empty string, doubles without exponent notation
 and timestamps with microseconds.
+
+A text that itself reads `NA` looks like a null in the file. Rows are therefore
+kept in one subfolder for each set of columns that hold such a text
+(`na_text=none` for rows without any), and reading restores the text from it.
 """
 
 from __future__ import annotations
@@ -20,6 +24,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 NULL_TEXT = "NA"
+NA_TEXT_COLUMNS = "na_text"  # partition column: positions of the columns whose NA is a text
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # DecimalFormat pattern that prints a double's shortest round-trip digits in
 # plain notation (up to 340 decimals covers the smallest subnormal).
@@ -66,13 +71,31 @@ def plain_double(col):
 def csv_ready(df: DataFrame) -> DataFrame:
     """Doubles as plain text; other columns unchanged."""
     cols = [
-        plain_double(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
+        plain_double(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f"`{f.name}`")
         for f in df.schema.fields
     ]
     return df.select(*cols)
 
 
+def with_na_positions(df: DataFrame) -> DataFrame:
+    """`df` with the positions of its text columns that hold the text `NA`, joined by dashes."""
+    found = [F.when(F.col(f"`{f.name}`") == NULL_TEXT, F.lit(str(i)))
+             for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.StringType)]
+    positions = F.concat_ws("-", *found) if found else F.lit("")
+    return df.withColumn(NA_TEXT_COLUMNS, F.when(positions == "", "none").otherwise(positions))
+
+
+def with_na_restored(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The columns of `schema`, with the text `NA` where `with_na_positions` found it."""
+    positions = F.split(NA_TEXT_COLUMNS, "-")
+    return df.select(*[
+        F.when(F.array_contains(positions, str(i)), F.lit(NULL_TEXT)).otherwise(F.col(f"`{f.name}`")).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f"`{f.name}`")
+        for i, f in enumerate(schema.fields)
+    ])
+
+
 def new_version_id() -> str:
     """Sortable, unique version name: UTC time then a random suffix."""
     return datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:12]
@@ -90,7 +113,9 @@ def publish_csv(df: DataFrame, location: str) -> str:
     """Write `df` as a new committed CSV version under `location`; return the version."""
     spark = df.sparkSession
     version = new_version_id()
-    csv_ready(df).write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(_data_path(location, version))
+    rows = with_na_positions(csv_ready(df))
+    rows.write.mode("errorifexists").partitionBy(NA_TEXT_COLUMNS).options(**CSV_WRITE_OPTIONS).csv(
+        _data_path(location, version))
     marker = spark.createDataFrame([(version,)], "version string")
     marker.write.mode("errorifexists").json(f"{_commits_path(location)}/{version}")
     return version
@@ -116,7 +141,9 @@ def read_published_csv(spark: SparkSession, location: str, schema: T.StructType,
     version = version or current_version(spark, location)
     if version is None:
         raise FileNotFoundError(f"no committed output under {location}")
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(_data_path(location, version))
+    stored_as = T.StructType([*schema.fields, T.StructField(NA_TEXT_COLUMNS, T.StringType())])
+    rows = spark.read.schema(stored_as).options(**CSV_READ_OPTIONS).csv(_data_path(location, version))
+    return with_na_restored(rows, schema)
 
 
 def publish_parquet(df: DataFrame, location: str) -> str:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F, types as T
 
 from compare import diff
-from qcgrade.plans import export_jobs
+from qcgrade.operators import audits
+from qcgrade.plans import export_jobs, report_queries
 from qcgrade.plans.grading_run import GradingRun
 from qcgrade.sources import sinks
 from qcgrade.sources.readers import MissingColumnsError, conform, read_tables
@@ -45,17 +46,32 @@ def test_csv_round_trip_keeps_values(spark):
         (None, None, dt.datetime(2008, 1, 1), 2),
         ('q"uo\nte é', -9999.0, dt.datetime(2024, 12, 31, 23, 59, 59, 999999), 3),
         (" B ", 123456789012345678.0, None, 5),
+        ("NA", 2.0, None, 6),
     ]
     df = spark.createDataFrame(rows, schema)
     location = _fresh_dir()
     version = sinks.publish_csv(df, location)
-    files = [f for f in os.listdir(f"{location}/data/version={version}") if f.endswith(".csv")]
-    text = "".join(open(f"{location}/data/version={version}/{f}").read() for f in files)
+    text = "".join(f.read_text() for f in Path(f"{location}/data/version={version}").rglob("*.csv"))
     assert "E7" not in text and "E-12" not in text and '\n"",' in text and "NA" in text
     back = sinks.read_published_csv(spark, location, schema)
     assert not diff(back.collect(), df.collect())
 
 
+def test_na_text_null_and_blank_stay_apart(spark):
+    rows = [(a, b, 1) for a in ("NA", None, "", "x") for b in ("NA", None, "")]
+    df = spark.createDataFrame(rows, "a string, `b.c` string, n int")
+    location = _fresh_dir()
+    sinks.publish_csv(df, location)
+    assert not diff(sinks.read_published_csv(spark, location, df.schema).collect(), df.collect())
+
+
+def test_failing_inputs_are_stored_in_quarantine(spark, odd):
+    run = GradingRun.from_location(spark, odd)
+    found = report_queries.validate_inputs(spark, odd)
+    assert "quarantine" in found.inputFiles()[0]
+    assert not diff(found.collect(), audits.validate_inputs(run.tables, run.classified).collect())
+
+
 def test_newest_committed_version_wins(spark):
     location = _fresh_dir()
     assert sinks.current_version(spark, location) is None
@@ -90,8 +106,10 @@ def test_review_reports_are_published(spark, smallest):
 
 def test_write_back_is_idempotent(spark, smallest):
     first_out = _fresh_dir()
-    export_jobs.write_back_job(spark, smallest, first_out)
+    changes = export_jobs.write_back_job(spark, smallest, first_out)
     once = sinks.read_published_parquet(spark, first_out)
+    assert not diff(changes.select("ResultID", F.col("new_StoredDQL").alias("StoredDQL")).collect(),
+                    once.select("ResultID", "StoredDQL").collect())
     original = read_tables(spark, smallest).results
     assert once.count() == original.count()
     assert once.columns == original.columns
