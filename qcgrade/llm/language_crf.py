@@ -110,14 +110,19 @@ def fit_language_model(examples: DataFrame, text: str = "text", language: str =
                        longest: int = 20_000) -> LanguageModel:
     """Learns from texts with a known language; rows with a null in either column are skipped.
 
-    At most `sample_texts` texts, chosen evenly by a hash among those of up to
-    `longest` characters, are brought together, and `sample_words` words of
-    training sequences are spliced from them. Texts of several languages follow each other
-    in one sequence, which teaches the transitions of code-switched text.
+    The `sample_texts` texts with the lowest hashes among those of up to `longest`
+    characters are brought together, and `sample_words` words of training sequences
+    are spliced from them. Copies of a text with one language count once, so neither
+    they nor the order of the rows decide what is learned. Texts of several languages follow
+    each other in one sequence, which teaches the transitions of code-switched text.
     """
     rows = examples.select(F.col(text).alias("text"), F.col(language).cast("string").alias("lang")).dropna()
-    share = min(1.0, 1.2 * sample_texts / max(1, examples.count()))
-    rows = rows.where(F.length("text") <= longest).where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.lit(share * (1 << 20))).limit(sample_texts)
+    rows = rows.where(F.length("text") <= longest).withColumn("hash", F.xxhash64("text"))
+    # Only slightly more texts than needed are sorted: those below the hash that about so many stay under.
+    distinct = rows.agg(F.approx_count_distinct("hash", 0.02)).first()[0]
+    share = min(1.0, (1.2 * sample_texts + 50) / max(1, distinct))
+    highest = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    rows = rows.where(F.col("hash") <= F.lit(highest)).distinct().orderBy("hash", "text", "lang").limit(sample_texts)
     sample = sorted((r["text"], r["lang"]) for r in rows.collect())
     languages = sorted({lang for _, lang in sample})
     sequences = spliced(sample, length, sample_words, seed=1)

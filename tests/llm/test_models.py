@@ -75,3 +75,15 @@ def test_language_of_held_out_and_mixed_texts(spark):
     assert abs(mixed.found.share - 0.8) < 0.05  # words are labelled one by one
     nothing = language_crf.fit_language_model(docs.select("text", F.lit(None).cast("string").alias("lang")))
     assert {r.found.label for r in docs.select(language_crf.language("text", nothing).alias("found")).collect()} == {"und"}
+
+
+def test_language_sample_ignores_row_order_and_copies(spark):
+    dice = random.Random(10)
+    text = lambda letters: " ".join("".join(dice.choices(letters, k=4)) for _ in range(8))  # made-up languages
+    rows = [(text("abcd"), "first") for _ in range(3900)] + [(text("wxyz"), "last") for _ in range(100)]
+    fit = lambda rows: language_crf.fit_language_model(
+        spark.createDataFrame(rows, "text string, lang string").coalesce(1), sample_texts=200, sample_words=4000)
+    model = fit(rows)
+    assert model.languages == ["first", "last"]
+    again = fit(rows[::-1] + rows[:100] * 50)
+    assert again.features == model.features and (again.weights == model.weights).all()
