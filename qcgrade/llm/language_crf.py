@@ -24,6 +24,7 @@ from qcgrade.llm.work import release_memory
 WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 REMEMBERED_WORDS = 400_000
+LONG_WORD = 64
 
 
 def words_of(text: str) -> list[str]:
@@ -31,9 +32,16 @@ def words_of(text: str) -> list[str]:
 
 
 def word_features(word: str) -> list[str]:
-    """Affixes (marked at the word's edge), inner 2- and 3-grams, and the word itself."""
+    """Affixes (marked at the word's edge), inner 2- and 3-grams, and the word itself.
+
+    Scripts without spaces make words of whole sentences; from `LONG_WORD` letters on,
+    a word has each of its n-grams once, however often it repeats them.
+    """
     edged = f"^{word}$"
-    grams = [word[i:i + n] for n in (2, 3) for i in range(len(word) - n + 1)] if len(word) < 64 else []
+    if len(word) < LONG_WORD:
+        grams = [word[i:i + n] for n in (2, 3) for i in range(len(word) - n + 1)]
+    else:
+        grams = dict.fromkeys(word[i:i + n] for n in (2, 3) for i in range(len(word) - n + 1))
     return [edged[:3], edged[:4], edged[-3:], edged[-4:], f"={word}", *grams]
 
 

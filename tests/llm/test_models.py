@@ -87,3 +87,15 @@ def test_language_sample_ignores_row_order_and_copies(spark):
     assert model.languages == ["first", "last"]
     again = fit(rows[::-1] + rows[:100] * 50)
     assert again.features == model.features and (again.weights == model.weights).all()
+
+
+def test_language_of_long_words_comes_from_their_inner_letters(spark):
+    dice = random.Random(11)
+    run = lambda letters, n: "xyx" + "".join(dice.choices(letters, k=n)) + "yxy"  # made-up languages without spaces
+    texts = lambda n, size: [(run(letters, size), lang) for lang, letters in (("one", "abcd"), ("two", "efgh")) for _ in range(n)]
+    for size in (10, 200):
+        examples = spark.createDataFrame(texts(40, size), "text string, lang string")
+        model = language_crf.fit_language_model(examples, sample_words=4000)
+        cases = texts(20, 200) + texts(1, 50_000)
+        found = language_crf.label_texts([text for text, _ in cases], language_crf.WordScores(model))
+        assert [label for label, _ in found] == [lang for _, lang in cases]
