@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from qcgrade.llm import language_crf, quality_rules
 from qcgrade.llm.preference_chat import preference_examples
 
@@ -99,3 +100,15 @@ def test_language_of_long_words_comes_from_their_inner_letters(spark):
         cases = texts(20, 200) + texts(1, 50_000)
         found = language_crf.label_texts([text for text, _ in cases], language_crf.WordScores(model))
         assert [label for label, _ in found] == [lang for _, lang in cases]
+
+
+def test_pipeline_keeps_texts_in_many_languages(spark):
+    dice = random.Random(12)
+    letters = {"one": "abcd", "two": "efgh", "three": "ijkl", "four": "mnop", "five": "qrst"}  # made-up languages
+    text = lambda lang: " ".join("".join(dice.choices(letters[lang], k=4)) for _ in range(20))
+    rows = [(text(lang), lang) for lang in letters for _ in range(40)]
+    mixed = " ".join(text(lang) for lang in letters)
+    docs = spark.createDataFrame(rows + [(mixed, None), ("12 -- !", None)], "text string, lang string")
+    kept = corpus_pipeline.language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect()) == sorted([text for text, _ in rows] + [mixed])
