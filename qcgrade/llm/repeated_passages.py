@@ -304,7 +304,24 @@ def without(data: bytes, runs: list[dict], span: int) -> tuple[bytes, int]:
     return b"".join([*kept, data[at:]]), gaps
 
 
-def remove_repeated(docs: DataFrame, text: str = "text", span: int = 400) -> DataFrame:
+def long_passages(data: bytes, runs: list[dict], span: int, size: int, words: int) -> list[dict]:
+    """The passages that `runs` cover, if they have `size` bytes or `words` whole words."""
+    joined: list[dict] = []
+    for run in runs:
+        if joined and run["low"] <= joined[-1]["high"]:
+            joined[-1]["high"] = max(joined[-1]["high"], run["high"])
+        else:
+            joined.append(dict(run))
+
+    def whole_words(low: int, high: int) -> int:
+        cut = sum(len(data[max(0, at - 1):at + 1].strip()) == 2 for at in (low, high) if 0 < at < len(data))
+        return len(data[low:high].decode("utf-8", "ignore").split()) - cut
+
+    ends = [(run, run["high"] + span - 1) for run in joined]
+    return [run for run, end in ends if end - run["low"] >= size or whole_words(run["low"], end) >= words]
+
+
+def remove_repeated(docs: DataFrame, text: str = "text", span: int = 400, words: int | None = None) -> DataFrame:
     """`docs` with what is left of each text in `kept` (binary, UTF-8), and `removed_spans`.
 
     Every byte covered by a string of `span` bytes that also starts elsewhere goes,
@@ -312,7 +329,14 @@ def remove_repeated(docs: DataFrame, text: str = "text", span: int = 400) -> Dat
     and never cross documents. Cuts may fall inside a character. Null texts count
     as empty and stay as short texts do. Repeated rows are copies of each other.
     Existing columns with one of the two names are replaced.
+
+    With `words`, shorter passages of at least so many whole words go too. They are
+    found by strings of four bytes a word, so words of under three letters on
+    average can escape. A passage is then what such strings cover without a break.
     """
+    size = span
+    if words is not None:
+        span = min(size, max(KEY_BYTES, 4 * words - 1))
     names = [free_name(docs, n) for n in ("text_hash", "bytes", "runs")]
     docs = docs.drop("kept", "removed_spans")
     runs = stored(repeated_strings(docs, text, span), "text-runs").toDF(*names)
@@ -320,7 +344,10 @@ def remove_repeated(docs: DataFrame, text: str = "text", span: int = 400) -> Dat
 
     @F.arrow_udf("kept binary, removed_spans long")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        out = [without((t.as_py() or "").encode(), r.as_py() or [], span) for t, r in zip(texts, runs)]
+        out = []
+        for t, r in zip(texts, runs):
+            data, found = (t.as_py() or "").encode(), r.as_py() or []
+            out.append(without(data, found if words is None else long_passages(data, found, span, size, words), span))
         return pa.StructArray.from_arrays(
             [pa.array([o[0] for o in out], pa.binary()), pa.array([o[1] for o in out], pa.int64())], ["kept", "removed_spans"])
 

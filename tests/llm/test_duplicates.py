@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from qcgrade.llm import embedding_duplicates, exact_search, repeated_passages, simhash
 from qcgrade.llm.suffix_order import suffix_array
 
@@ -67,6 +68,16 @@ def test_repeated_passages_go(spark, monkeypatch):
         assert got[i] == (kept, int(np.count_nonzero(np.diff(np.append(0, gone.astype(int))) == 1)))
 
 
+def test_pipeline_cuts_repeated_passages_of_over_50_words(spark):
+    dice = random.Random(13)
+    words = lambda n, size=4: " ".join("".join(dice.choices("abcdefghij", k=size)) for _ in range(n))  # made-up texts
+    passages = {"51 words": words(51), "50 words": words(50), "50 long words": words(50, 6), "400 bytes": words(40, 10)}
+    rows = [(name, f"{words(30)} <{i} {passage} {i}> {words(30)}") for name, passage in passages.items() for i in (1, 2)]
+    docs = spark.createDataFrame(rows, "name string, text string")
+    left = {name: passages[name] in text for name, text in corpus_pipeline.repeats(spark, docs, "").collect()}
+    assert left == {"51 words": False, "50 words": True, "50 long words": True, "400 bytes": False}
+
+
 def test_vectors(spark):
     dice = np.random.default_rng(6)
     rows = dice.normal(size=(120, 12))
