@@ -103,8 +103,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     scaled = F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double")))
     columns = [F.col(key).cast("long").alias("id"), scaled.alias("vector")]
     queries = blocks(usable_rows.where(is_query).select(*columns).repartition(1 + usable_rows.where(is_query).count() // QUERY_BLOCK), QUERY_BLOCK)
-    number = F.row_number().over(Window.orderBy("size", F.xxhash64("ids", "vectors"))) - 1
-    queries = stored(queries.withColumn("block", number), "query-blocks")
+    queries = stored(queries.withColumn("block", F.monotonically_increasing_id()), "query-blocks")
+    numbers = [block for _, block in sorted(queries.select("size", "block").collect())]
     candidates = blocks(usable_rows.select(*columns), 8 * CANDIDATES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,15 +121,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
             query, score, found = matches.found
             own = (matches.queries[query] ** 2).sum(1)
             yield pa.RecordBatch.from_pydict({
-                "block": pa.array([block] * len(query), pa.int32()), "query": query, "query_id": ids[query],
+                "block": pa.array([block] * len(query), pa.int64()), "query": query, "query_id": ids[query],
                 "vec_id": found, "score": score, "own": (ids[query] == found) & (score == own)})
 
     passes = []
-    for first in range(0, queries.count(), PASS_BLOCKS):
-        some = queries.where(F.col("block").between(first, first + PASS_BLOCKS - 1)).withColumnsRenamed(
+    for first in range(0, len(numbers), PASS_BLOCKS):
+        some = queries.where(F.col("block").isin(numbers[first:first + PASS_BLOCKS])).withColumnsRenamed(
             {"ids": "query_ids", "vectors": "queries"})
         passes.append(stored(candidates.join(F.broadcast(some), "size").mapInArrow(
-            search, "block int, query long, query_id long, vec_id long, score long, own boolean"), "matches"))
+            search, "block long, query long, query_id long, vec_id long, score long, own boolean"), "matches"))
     if not passes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     found = passes[0]

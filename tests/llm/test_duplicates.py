@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from qcgrade.llm import embedding_duplicates, exact_search, repeated_passages, simhash
+from qcgrade.llm import embedding_duplicates, exact_search, repeated_passages, simhash, work
 from qcgrade.llm.suffix_order import suffix_array
 
 
@@ -101,3 +101,20 @@ def test_vectors(spark):
         order = [i for i in np.lexsort((ids, -score)) if ids[i] != r.query_id]
         assert (r.vec_id, r.score) == (ids[order[r["rank"] - 1]], score[order[r["rank"] - 1]])
     assert found.where("query_id < 120").count() == 60
+
+
+def test_query_vectors_stay_spread_over_tasks(spark, monkeypatch):
+    plans = []
+
+    def stored(df, name):
+        if name == "query-blocks":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return work.stored(df, name)
+
+    monkeypatch.setattr(exact_search, "stored", stored)
+    monkeypatch.setattr(exact_search, "QUERY_BLOCK", 4)
+    monkeypatch.setattr(exact_search, "PASS_BLOCKS", 3)
+    vectors = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(40)], "vec_id long, embedding array<double>")
+    found = exact_search.nearest(vectors, F.lit(True), k=1).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (39, 38), *((i, 39) for i in range(1, 39))}
+    assert len(plans) == 1 and "SinglePartition" not in plans[0]
