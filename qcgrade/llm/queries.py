@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from qcgrade.llm import (
-    bpe_codec, embedding_duplicates, exact_search, language_crf, packing, quality_rules, repeated_passages, simhash,
-    token_counts,
+    bpe_codec, centroid_clusters, embedding_duplicates, exact_search, language_crf, main_text, packing, quality_rules,
+    repeated_passages, simhash, token_counts,
 )
 from qcgrade.llm.work import small_batches
 
@@ -21,7 +21,7 @@ SEQUENCE_TOKENS = 1024
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    if name == "documents":
+    if name in ("documents", "pages"):
         small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -101,3 +101,16 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_passages.remove_repeated(docs, span=400).select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.col("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding after 5 rounds around 40 centroids, on components times 256."""
+    seeds = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    return centroid_clusters.cluster_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding", seeds,
+                                             clusters=40, rounds=5, dimensions=64, scale=256)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = main_text.with_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
