@@ -1,24 +1,23 @@
 """Anomaly detection: percentile tails and water-quality standards.
 
-These produce the anomaly types that grading reads. Tail thresholds are
-approximate percentiles (`percentile_approx`), whose sketches merge across
-partitions, so a statewide characteristic or a large submission is
-aggregated in parallel instead of being sorted in one task. Only the
-thresholds (one row per group) travel back to the results.
+These produce the anomaly types that grading reads. Thresholds are exact percentiles
+(see `operators.quantiles`), one row per group; every measured value meets the
+thresholds of all its groups and the limits of its standard in one pass.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F
 
 from qcgrade.operators.enrich import attach_activity
+from qcgrade.operators.quantiles import broadcast_if_small, percentiles
+from qcgrade.sources.sinks import stored
 
 # Value stored instead of a measurement; never a real value.
 SENTINEL = -9999.0
-# Rank accuracy of the percentile sketches (relative error about 1 / accuracy).
-PERCENTILE_ACCURACY = 100_000
 
 DETECTION_COLUMNS = ["ResultID", "SubID", "MLocID", "CharID", "Result", "AnomalyType", "threshold"]
 
@@ -28,122 +27,102 @@ class TailRule:
     """Flag values above the `upper` or below the `lower` percentile of a group."""
 
     keys: tuple[str, ...]
-    lower: float
-    upper: float
+    lower: int
+    upper: int
     lower_type: str
     upper_type: str
 
 
 # Submission and station tails, in the anomaly type names grading reads.
 SUBMISSION_RULES = (
-    TailRule(("SubID", "CharID"), 0.05, 0.95, "Lowest5%SubmValues", "Highest95%SubmValues"),
-    TailRule(("SubID", "CharID"), 0.10, 0.90, "Lowest10%SubmValues", "Highest90%SubmValues"),
-    TailRule(("SubID", "MLocID", "CharID"), 0.05, 0.95, "Lowest5%SubmStnValues", "Highest95%SubmStnValues"),
+    TailRule(("SubID", "CharID"), 5, 95, "Lowest5%SubmValues", "Highest95%SubmValues"),
+    TailRule(("SubID", "CharID"), 10, 90, "Lowest10%SubmValues", "Highest90%SubmValues"),
+    TailRule(("SubID", "MLocID", "CharID"), 5, 95, "Lowest5%SubmStnValues", "Highest95%SubmStnValues"),
 )
 # Ambient (all submissions) tails per characteristic.
 AMBIENT_RULES = (
-    TailRule(("CharID",), 0.01, 0.99, "Lowest1%AmbientValues", "Highest99%AmbientValues"),
-    TailRule(("CharID",), 0.05, 0.95, "Lowest5%AmbientValues", "Highest95%AmbientValues"),
+    TailRule(("CharID",), 1, 99, "Lowest1%AmbientValues", "Highest99%AmbientValues"),
+    TailRule(("CharID",), 5, 95, "Lowest5%AmbientValues", "Highest95%AmbientValues"),
 )
+# Flag of each kind of limit in the standards table.
+STANDARD_TYPES = {"Protective": "ViolatesWQStandard", "LessProtective": "ViolatesLessProtectiveWQStandard"}
+# Every type that detection can produce.
+DETECTED_TYPES = tuple(
+    t for r in SUBMISSION_RULES + AMBIENT_RULES for t in (r.lower_type, r.upper_type)) + tuple(STANDARD_TYPES.values())
 
-STANDARDS_SCHEMA = T.StructType(
-    [
-        T.StructField("CharID", T.StringType()),
-        T.StructField("min_value", T.DoubleType()),
-        T.StructField("max_value", T.DoubleType()),
-        T.StructField("less_protective_min", T.DoubleType()),
-        T.StructField("less_protective_max", T.DoubleType()),
-    ]
-)
 
-# Illustrative criteria (CharID, min, max, less protective min, less protective
-# max) for pH, dissolved oxygen (mg/L), water temperature (deg C) and E. coli
-# (count per 100 mL). Pass the agency's own standards table to replace them.
-DEFAULT_STANDARDS = [
-    ("ph", 6.5, 8.5, 6.0, 9.0),
-    ("do", 6.5, None, 5.5, None),
-    ("temp", None, 18.0, None, 20.0),
-    ("ecoli", None, 406.0, None, 1000.0),
-]
+def is_measured(value: Column) -> Column:
+    """True for a stored value that is a measurement: not null, NaN or the sentinel."""
+    return value.isNotNull() & ~F.isnan(value) & (value != SENTINEL)
 
 
 def measured_values(results: DataFrame, activities: DataFrame) -> DataFrame:
     """Results with a usable value, with the submission and station of their activity."""
-    vals = results.where(F.col("Result").isNotNull() & (F.col("Result") != SENTINEL) & ~F.isnan("Result"))
-    vals = vals.select("ResultID", "ActivityID", "CharID", "Result")
+    vals = results.where(is_measured(F.col("Result"))).select("ResultID", "ActivityID", "CharID", "Result", "Unit")
     return attach_activity(vals, activities, ["SubID", "MLocID"]).select(
-        "ResultID", "SubID", "MLocID", "CharID", "Result"
+        "ResultID", "SubID", "MLocID", "CharID", "Result", "Unit"
     )
 
 
-def tail_flags(values: DataFrame, rule: TailRule) -> DataFrame:
-    """Values beyond the rule's percentiles of their group."""
-    keys = list(rule.keys)
-    keyed = values
-    for key in keys:
-        keyed = keyed.where(F.col(key).isNotNull())
-    values = keyed
-    bounds = values.groupBy(*keys).agg(
-        F.percentile_approx("Result", [rule.lower, rule.upper], PERCENTILE_ACCURACY).alias("_p")
-    )
-    joined = values.join(bounds, keys, "inner")
-    lo, hi = F.get(F.col("_p"), 0), F.get(F.col("_p"), 1)
-    low = joined.where(F.col("Result") < lo).withColumns(
-        {"AnomalyType": F.lit(rule.lower_type), "threshold": lo})
-    high = joined.where(F.col("Result") > hi).withColumns(
-        {"AnomalyType": F.lit(rule.upper_type), "threshold": hi})
-    return low.unionByName(high).select(*DETECTION_COLUMNS)
+def standard_limits(standards: DataFrame) -> DataFrame:
+    """One row per characteristic and lower-case unit with the strictest of its limits.
 
+    A value breaks one of several standards exactly when it breaks the strictest limit
+    on that side, so results meet one row however many standards apply to them.
+    Standards without a unit match nothing.
+    """
+    limits = [F.max(f"{kind}Min").alias(f"{kind}Min") for kind in STANDARD_TYPES]
+    limits += [F.min(f"{kind}Max").alias(f"{kind}Max") for kind in STANDARD_TYPES]
+    return standards.where(F.col("Unit").isNotNull()).groupBy("CharID", F.lower("Unit").alias("limit_unit")).agg(*limits)
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
 
+def with_limits(values: DataFrame, standards: DataFrame) -> DataFrame:
+    """`values` with the limits for their characteristic and unit (null where there are none)."""
+    limits = broadcast_if_small(standard_limits(standards))
+    return values.withColumn("limit_unit", F.lower("Unit")).join(limits, ["CharID", "limit_unit"], "left").drop("limit_unit")
 
-def submission_percentile_anomalies(results: DataFrame, activities: DataFrame) -> DataFrame:
-    """Submission and station tail flags for every measured result."""
-    values = measured_values(results, activities)
-    return _union([tail_flags(values, rule) for rule in SUBMISSION_RULES])
 
+def broken_limit(kind: str) -> Column:
+    """The limit of that kind that `Result` breaks, or null."""
+    value, low, high = F.col("Result"), F.col(f"{kind}Min"), F.col(f"{kind}Max")
+    return F.when(value < low, low).when(value > high, high)
 
-def default_standards(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(DEFAULT_STANDARDS, STANDARDS_SCHEMA)
 
+def anomaly_flags(values: DataFrame, rules: Sequence[TailRule], standards: DataFrame | None = None) -> DataFrame:
+    """Flags of `values` under the rules and standards: at most one per result row and type."""
+    values = marked = stored(values, "measured-values")
+    value, flags = F.col("Result"), []
 
-# Largest standards table that is broadcast; a larger one is shuffle-joined.
-BROADCAST_STANDARDS_ROWS = 100_000
+    def flag(kind: str, threshold: Column) -> Column:
+        return F.when(threshold.isNotNull(), F.struct(F.lit(kind).alias("AnomalyType"), threshold.alias("threshold")))
 
+    for at, keys in enumerate(dict.fromkeys(r.keys for r in rules)):
+        alike = [r for r in rules if r.keys == keys]
+        percents = sorted({p for r in alike for p in (r.lower, r.upper)})
+        grouped = values.dropna(subset=list(keys))
+        bounds = stored(percentiles(grouped, keys, "Result", percents), "percentiles")
+        named = bounds.withColumnsRenamed({f"p{p}": f"_{at}_{p}" for p in percents})
+        marked = marked.join(broadcast_if_small(named), list(keys), "left")
+        for r in alike:
+            low, high = F.col(f"_{at}_{r.lower}"), F.col(f"_{at}_{r.upper}")
+            flags += [flag(r.lower_type, F.when(value < low, low)), flag(r.upper_type, F.when(value > high, high))]
+    if standards is not None:
+        marked = with_limits(marked, standards)
+        flags += [flag(name, broken_limit(kind)) for kind, name in STANDARD_TYPES.items()]
+    return marked.withColumn("_flag", F.explode(F.array_compact(F.array(*flags)))).select(
+        *DETECTION_COLUMNS[:-2], "_flag.AnomalyType", "_flag.threshold")
 
-def standard_flags(values: DataFrame, standards: DataFrame) -> DataFrame:
-    """Values outside a characteristic's protective or less protective range."""
-    small = standards.limit(BROADCAST_STANDARDS_ROWS + 1).count() <= BROADCAST_STANDARDS_ROWS
-    joined = values.join(F.broadcast(standards) if small else standards, "CharID", "inner")
-    v = F.col("Result")
 
-    def outside(lo, hi):
-        return F.coalesce(v < F.col(lo), F.lit(False)) | F.coalesce(v > F.col(hi), F.lit(False))
-
-    def bound(lo, hi):
-        return F.when(F.coalesce(v < F.col(lo), F.lit(False)), F.col(lo)).otherwise(F.col(hi))
+def submission_percentile_anomalies(results: DataFrame, activities: DataFrame) -> DataFrame:
+    """Submission and station tail flags for every measured result."""
+    return anomaly_flags(measured_values(results, activities), SUBMISSION_RULES)
 
-    strict = joined.where(outside("min_value", "max_value")).withColumns(
-        {"AnomalyType": F.lit("ViolatesWQStandard"), "threshold": bound("min_value", "max_value")})
-    lenient = joined.where(outside("less_protective_min", "less_protective_max")).withColumns(
-        {"AnomalyType": F.lit("ViolatesLessProtectiveWQStandard"),
-         "threshold": bound("less_protective_min", "less_protective_max")})
-    return strict.unionByName(lenient).select(*DETECTION_COLUMNS)
 
+def ambient_percentile_anomalies(results: DataFrame, activities: DataFrame, standards: DataFrame) -> DataFrame:
+    """Ambient tail flags per characteristic and violations of the water-quality standards."""
+    return anomaly_flags(measured_values(results, activities), AMBIENT_RULES, standards)
 
-def ambient_percentile_anomalies(results: DataFrame, activities: DataFrame,
-                                 standards: DataFrame) -> DataFrame:
-    """Ambient tail flags per characteristic and water-quality standard violations.
 
-    The standards table is broadcast when its row count is within
-    `BROADCAST_STANDARDS_ROWS`, and shuffle-joined otherwise.
-    """
-    values = measured_values(results, activities)
-    parts = [tail_flags(values, rule) for rule in AMBIENT_RULES]
-    parts.append(standard_flags(values, standards))
-    return _union(parts)
+def detected_anomalies(results: DataFrame, activities: DataFrame, standards: DataFrame) -> DataFrame:
+    """Flags of all `DETECTED_TYPES`."""
+    return anomaly_flags(measured_values(results, activities), SUBMISSION_RULES + AMBIENT_RULES, standards)

@@ -17,7 +17,7 @@ from qcgrade.operators.profile import GROUP_KEY, graded_profile
 from qcgrade.plans import export_jobs
 from qcgrade.plans.grading_run import GradingRun
 from qcgrade.sources import sinks
-from qcgrade.sources.readers import read_tables
+from qcgrade.sources.readers import read_table, read_tables
 
 
 def _run(spark: SparkSession, location: str) -> GradingRun:
@@ -351,11 +351,11 @@ def submission_percentile_anomalies(spark: SparkSession, location: str) -> DataF
     return detection.submission_percentile_anomalies(tables.results, tables.activities)
 
 
-def ambient_percentile_anomalies(spark: SparkSession, location: str, standards: DataFrame | None = None) -> DataFrame:
-    """Ambient percentile-tail flags and water-quality standard violations."""
+def ambient_percentile_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    """Ambient percentile-tail flags and violations of the standards stored beside the results."""
     tables = read_tables(spark, location)
-    table = standards if standards is not None else detection.default_standards(spark)
-    return detection.ambient_percentile_anomalies(tables.results, tables.activities, table)
+    standards = read_table(spark, location, "wq_standards")
+    return detection.ambient_percentile_anomalies(tables.results, tables.activities, standards)
 
 
 # -- source table audits ------------------------------------------------------------

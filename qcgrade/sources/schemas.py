@@ -1,4 +1,4 @@
-"""Declared schemas of the four source tables.
+"""Declared schemas of the four source tables and of the water-quality standards.
 
 Each table declares the columns grading needs and their Spark types. Extra
 columns in the source pass through untouched; a missing required column is
@@ -44,6 +44,14 @@ REQUIRED_COLUMNS: dict[str, dict[str, T.DataType]] = {
         "ResultID": S,
         "AnomalyType": S,
     },
+    "wq_standards": {
+        "CharID": S,
+        "Unit": S,
+        "ProtectiveMin": D,
+        "ProtectiveMax": D,
+        "LessProtectiveMin": D,
+        "LessProtectiveMax": D,
+    },
 }
 
 # Optional columns some reports use; typed when present.
@@ -52,6 +60,7 @@ OPTIONAL_COLUMNS: dict[str, dict[str, T.DataType]] = {
     "activities": {"MLocID": S},
     "activity_groups": {"AG2AComment": S},
     "anomalies": {"AnomalyID": L},
+    "wq_standards": {"StandardID": L},
 }
 
 

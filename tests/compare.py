@@ -8,11 +8,11 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("results", "activities", "activity_groups", "anomalies")
+TABLES = ("results", "activities", "activity_groups", "anomalies", "wq_standards")
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with the four tables of `folder` as views."""
+    """An in-process DuckDB connection with the source tables of `folder` as views."""
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
