@@ -137,15 +137,31 @@ def resolve_conflicts(inputs: DataFrame) -> DataFrame:
     return inputs.select("ResultID", prelim_expr(inputs).alias("prelim_DQL"))
 
 
-def candidate_grades(inputs: DataFrame) -> DataFrame:
-    """Competing grades per result: own grade, else spread grades, else group grades."""
-    p = _parts(inputs)
+def _candidates(p: dict[str, Column]) -> Column:
+    """The competing grades of one result, each once."""
     group_values = F.array_distinct(F.transform(F.col("grade_list"), lambda x: x["g"]))
-    cands = (
+    return (
         F.when(p["own"], F.array(F.col("AgencyPREC")))
         .when(p["has_spread"], F.col("spread_set"))
         .otherwise(group_values)
     )
+
+
+def resolve_to_worst(inputs: DataFrame) -> DataFrame:
+    """One preliminary grade per result: the worst candidate other than 'E', whatever its groups.
+
+    'E' if there is no other; null if a candidate is unknown.
+    """
+    candidates = _candidates(_parts(inputs))
+    graded = F.array_max(F.filter(candidates, lambda g: g != "E"))
+    worst = F.when(~F.exists(candidates, lambda g: g.isNull()), F.coalesce(graded, F.lit("E")))
+    return inputs.select("ResultID", worst.alias("prelim_DQL"))
+
+
+def candidate_grades(inputs: DataFrame) -> DataFrame:
+    """Competing grades per result: own grade, else spread grades, else group grades."""
+    p = _parts(inputs)
+    cands = _candidates(p)
     source = F.when(p["own"], F.lit("own")).when(p["has_spread"], F.lit("spread")).otherwise(F.lit("group"))
     return inputs.select("ResultID", F.explode(cands).alias("candidate"), source.alias("source"))
 

@@ -144,8 +144,17 @@ def spread_matches(timeline: DataFrame, thresholds: DataFrame, hot: list | None
 
 
 def spread_grades(timeline: DataFrame, ordered: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
-                  hot: list | None = None) -> DataFrame:
-    """Distinct (ResultID, spread_grade) pairs taken by time from mixed groups."""
+                  hot: list | None = None, worst_per_time: bool = False) -> DataFrame:
+    """Distinct (ResultID, spread_grade) pairs taken by time from mixed groups.
+
+    With `worst_per_time` a duplicate passes on the worst duplicate grade of its group key
+    and time instead of its own; the times it applies to stay the same.
+    """
     validity = qc_validity(ordered, policy, every_copy=False)
+    if worst_per_time:
+        worst = worst_grade_per_timestamp(timeline).select(*[F.col(c).alias(f"_{c}") for c in GROUP_KEY],
+                                                           F.col("StartDateTime").alias("_time"), "worst_grade")
+        same = [F.col(c) == F.col(f"_{c}") for c in GROUP_KEY] + [F.col("StartDateTime").eqNullSafe(F.col("_time"))]
+        validity = validity.join(worst, same, "left").withColumn("AgencyPREC", F.col("worst_grade"))
     matches = spread_matches(timeline, spread_thresholds(validity), hot)
     return matches.select("ResultID", "spread_grade").distinct()
