@@ -100,7 +100,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
     return repeated_passages.remove_repeated(docs, span=400).select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
-        F.col("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.col("removed_spans").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        repeated_passages.remaining_text().alias("text"))
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -276,7 +276,9 @@ def repeated_strings(docs: DataFrame, text: str = "text", span: int = 400) -> Da
 
     wanted = segments.where("open").groupBy("text_hash", "bytes").agg(
         F.collect_list(F.struct("key", "content", "segments", "start", "count")).alias("wanted"))
-    data = segment_bytes(texts.join(wanted, ["text_hash", "bytes"]).select("text", "wanted"), span)
+    # One copy of each text is enough; copies combine before the shuffle, so none gathers in one task.
+    single = texts.groupBy("text_hash", "bytes").agg(F.first("text").alias("text"))
+    data = segment_bytes(single.join(wanted, ["text_hash", "bytes"]).select("text", "wanted"), span)
     data = data.groupBy("key", "content").agg(F.first("segments").alias("segments"), F.first("data").alias("data"))
     data = data.repartitionByRange(buckets, "key", "content").sortWithinPartitions("key", "content")
     found = stored(compared(data, span, buckets), "compared-segments")
