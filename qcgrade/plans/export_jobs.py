@@ -95,10 +95,10 @@ def export_review(spark: SparkSession, location: str) -> DataFrame:
 def export_review_reports(spark: SparkSession, input_location: str, output_location: str) -> dict[str, str]:
     """Publish the submission review rates and the memberships of clean groups as CSV."""
     run = GradingRun.from_location(spark, input_location)
-    graded = reports.graded_memberships(run.review, run.members)
+    graded = reports.graded_memberships(run.review, run.member_rows)
     rates = reports.submission_review_rate(graded, run.policy)
     clean = reports.clean_group_results(reports.clean_groups(reports.group_grade_rollup(graded, run.policy)),
-                                        run.members)
+                                        run.member_rows)
     base = output_location.rstrip("/")
     return {
         "submission_review_rate": sinks.publish_csv(rates, f"{base}/submission_review_rate"),

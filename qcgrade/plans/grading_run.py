@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from qcgrade.operators import anomalies as an
 from qcgrade.operators import enrich, profile, resolve, skew, spread
@@ -66,6 +66,15 @@ class GradingRun:
         keys = enrich.membership_keys(self.members)
         return materialized(keys, "member_keys") if self.materialize else keys
 
+    @cached_property
+    def member_rows(self) -> DataFrame:
+        """The memberships read from `member_keys`, repeated junction rows repeated.
+
+        Reports read these instead of joining results, activities and groups again.
+        """
+        copies = self.member_keys.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("mn").cast("int"))))
+        return copies.select(*enrich.MEMBERSHIP_COLUMNS)
+
     @cached_property
     def member_key_rows(self) -> int:
         """Rows of the distinct memberships (from Parquet metadata once materialised)."""

@@ -47,13 +47,13 @@ def reconcile_counts(spark: SparkSession, location: str) -> DataFrame:
 def graded_memberships(spark: SparkSession, location: str) -> DataFrame:
     """Each membership with its result's final grade."""
     run = _run(spark, location)
-    return reports.graded_memberships(run.review, run.members)
+    return reports.graded_memberships(run.review, run.member_rows)
 
 
 def group_grade_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Per activity group: its submission and memberships per final grade."""
     run = _run(spark, location)
-    return reports.group_grade_rollup(reports.graded_memberships(run.review, run.members), run.policy)
+    return reports.group_grade_rollup(reports.graded_memberships(run.review, run.member_rows), run.policy)
 
 
 def clean_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -64,14 +64,14 @@ def clean_groups(spark: SparkSession, location: str) -> DataFrame:
 def clean_group_results(spark: SparkSession, location: str) -> DataFrame:
     """Memberships of clean activity groups."""
     run = _run(spark, location)
-    rollup = reports.group_grade_rollup(reports.graded_memberships(run.review, run.members), run.policy)
-    return reports.clean_group_results(reports.clean_groups(rollup), run.members)
+    rollup = reports.group_grade_rollup(reports.graded_memberships(run.review, run.member_rows), run.policy)
+    return reports.clean_group_results(reports.clean_groups(rollup), run.member_rows)
 
 
 def submission_review_rate(spark: SparkSession, location: str) -> DataFrame:
     """Per submission: memberships per final grade and percentage sent to review."""
     run = _run(spark, location)
-    return reports.submission_review_rate(reports.graded_memberships(run.review, run.members), run.policy)
+    return reports.submission_review_rate(reports.graded_memberships(run.review, run.member_rows), run.policy)
 
 
 # -- review queue ----------------------------------------------------------------
@@ -125,7 +125,7 @@ def grade_lineage(spark: SparkSession, location: str) -> DataFrame:
 def multi_group_results(spark: SparkSession, location: str) -> DataFrame:
     """Pending results with more than one membership, their groups and resolved grade."""
     run = _run(spark, location)
-    groups = run.members.groupBy("ResultID").agg(
+    groups = run.member_rows.groupBy("ResultID").agg(
         F.count(F.lit(1)).cast("bigint").alias("k"),
         F.array_sort(F.collect_set("ActGrpID")).alias("groups"),
     ).where(F.col("k") > 1)
@@ -309,8 +309,9 @@ def submission_scorecard(spark: SparkSession, location: str) -> DataFrame:
         F.min("StartDateTime").alias("first_sample"),
         F.max("StartDateTime").alias("last_sample"),
     )
-    groups = run.members.groupBy("SubID").agg(F.countDistinct("ActGrpID").cast("bigint").alias("groups"))
-    joined = cards.join(groups, cards["SubID"].eqNullSafe(groups["SubID"]), "left").drop(groups["SubID"])
+    groups = run.member_keys.groupBy(F.col("SubID").alias("_sub")).agg(
+        F.countDistinct("ActGrpID").cast("bigint").alias("groups"))
+    joined = cards.join(groups, F.col("SubID").eqNullSafe(F.col("_sub")), "left")
     return joined.select(
         "SubID", "results", "qc", "duplicates", F.coalesce("groups", F.lit(0)).cast("bigint").alias("groups"),
         "graded", "review", (F.col("review") * 100.0 / F.col("results")).alias("review_pct"),
