@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from qcgrade.functions.columns import count_unless_unknown
 from qcgrade.operators.anomalies import COUNTED_CODES, review_reasons
+from qcgrade.operators.skew import join_splitting_hot_keys
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 
 _FINAL = ("a", "b", "c", "e")
@@ -79,9 +80,12 @@ def clean_groups(rollup: DataFrame) -> DataFrame:
     return rollup.where(F.col("sum_anom") == 0)
 
 
-def clean_group_results(clean: DataFrame, members: DataFrame) -> DataFrame:
-    """Memberships of clean groups, without grades."""
-    return members.join(clean.select("ActGrpID"), "ActGrpID", "left_semi").select(
+def clean_group_results(clean: DataFrame, members: DataFrame, hot: list | None = None) -> DataFrame:
+    """Memberships of clean groups, without grades.
+
+    `hot` lists groups too large for one shuffle partition (see `operators.skew`).
+    """
+    return join_splitting_hot_keys(members, clean.select("ActGrpID"), ["ActGrpID"], "left_semi", hot).select(
         "ResultID", "ActivityID", "CharID", "SubID", "ActivityType", "StartDateTime",
         "AgencyPREC", "ActGrpID",
     )
@@ -108,13 +112,11 @@ def final_grade_counts(df: DataFrame, keys: list[str], policy: GradingPolicy = D
     )
 
 
-def review_queue(review: DataFrame, preliminary: DataFrame,
-                 policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Results sent to review with the reasons that sent each one."""
-    sent = review.where(F.col("final_DQL") == policy.review_grade)
-    with_sub = sent.join(preliminary.select("ResultID", "SubID"), "ResultID", "left")
+def review_queue(graded: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Results sent to review with the reasons that sent each one, from review rows with their SubID."""
+    sent = graded.where(F.col("final_DQL") == policy.review_grade)
     reasons = review_reasons(policy)
-    return with_sub.select(
+    return sent.select(
         "ResultID", "CharID", "SubID", "prelim_DQL", *[c.alias(n) for n, c in reasons.items()]
     )
 

@@ -2,10 +2,10 @@
 
 When one key holds a large share of a table's rows (the pool group does,
 being every ungrouped activity of a characteristic), a shuffle join sends
-all of them to one task. `find_hot_keys` lists the keys with at least
-`hot_rows` rows using a map-side-combined count; there are at most
-rows / hot_rows of them, so the list has a proven size and is small enough
-to hold on the driver. `join_splitting_hot_keys` then joins the rows of those
+all of them to one task. `find_hot_keys` lists the largest keys with at least
+`hot_rows` rows using a map-side-combined count, `MAX_HOT_KEYS` of them at
+most, so the list has a fixed bound however large the table is. A key beyond
+it is smaller than all listed ones and takes the ordinary join. `join_splitting_hot_keys` then joins the rows of those
 keys through a broadcast of the other side's rows for them (bounded too,
 since the other side holds a bounded number of rows per key: one count per
 grade, one threshold pair per grade) and all other rows through the
@@ -18,18 +18,21 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
+MAX_HOT_KEYS = 10_000
+
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> list[tuple]:
-    """Keys of `df` with at least `hot_rows` rows; at most count(df) / hot_rows of them."""
+    """The `MAX_HOT_KEYS` largest keys of `df` with at least `hot_rows` rows."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return [tuple(r) for r in counts.where(F.col("_rows") >= hot_rows).select(*keys).collect()]
+    largest = counts.where(F.col("_rows") >= hot_rows).orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
+    return [tuple(r) for r in largest.select(*keys).collect()]
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str,
                             hot: Sequence[tuple] | None) -> DataFrame:
     """`big.join(small, keys, how)`, with the rows of `hot` keys joined by broadcast.
 
-    `how` is 'inner' or 'left'; `small` must hold a bounded number of rows per
+    `how` is 'inner', 'left' or 'left_semi'; `small` must hold a bounded number of rows per
     key. Key columns must not be null.
     """
     keys = list(keys)

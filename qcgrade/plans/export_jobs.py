@@ -95,10 +95,10 @@ def export_review(spark: SparkSession, location: str) -> DataFrame:
 def export_review_reports(spark: SparkSession, input_location: str, output_location: str) -> dict[str, str]:
     """Publish the submission review rates and the memberships of clean groups as CSV."""
     run = GradingRun.from_location(spark, input_location)
-    graded = reports.graded_memberships(run.review, run.member_rows)
+    graded = sinks.stored(reports.graded_memberships(run.review, run.member_rows), "graded_memberships")
     rates = reports.submission_review_rate(graded, run.policy)
     clean = reports.clean_group_results(reports.clean_groups(reports.group_grade_rollup(graded, run.policy)),
-                                        run.member_rows)
+                                        run.member_rows, run.hot_groups)
     base = output_location.rstrip("/")
     return {
         "submission_review_rate": sinks.publish_csv(rates, f"{base}/submission_review_rate"),
@@ -185,6 +185,7 @@ def export_stages(spark: SparkSession, input_location: str, output_location: str
     rows written (counted from the written files).
     """
     run = GradingRun.from_location(spark, input_location)
+    run.store_resolution()
     rows = []
     for name in stages:
         df = STAGES[name](run)

@@ -20,13 +20,14 @@ def _run(spark: SparkSession, location: str) -> GradingRun:
     return GradingRun.from_location(spark, location)
 
 
-def _profile_run(spark: SparkSession, location: str) -> GradingRun:
+def _profile_run(spark: SparkSession, location: str, several_readers: bool = False) -> GradingRun:
     """A run for queries that read the memberships through the profile alone.
 
     With a single reader there is nothing to share, so the memberships are
-    not materialised.
+    not materialised. `several_readers` stores the profile counts, for queries
+    that join them with totals of their own.
     """
-    return GradingRun.from_location(spark, location, materialize=False)
+    return GradingRun.from_location(spark, location, materialize=False, store_profile=several_readers)
 
 
 def read_inputs(spark: SparkSession, location: str) -> DataFrame:
@@ -66,22 +67,23 @@ def submission_duplicate_counts(spark: SparkSession, location: str) -> DataFrame
 
 def group_duplicate_counts(spark: SparkSession, location: str) -> DataFrame:
     """Duplicates and non-duplicates per group, characteristic and submission."""
-    return profile.group_duplicate_counts(_profile_run(spark, location).stats)
+    run = _profile_run(spark, location, several_readers=True)
+    return profile.group_duplicate_counts(run.stats, *run.hot_profile_keys)
 
 
 def qc_profile(spark: SparkSession, location: str) -> DataFrame:
     """The QC profile of each group, characteristic and submission."""
-    return profile.published_profile(_profile_run(spark, location).profile)
+    return profile.published_profile(_profile_run(spark, location, several_readers=True).profile)
 
 
 def grade_groups(spark: SparkSession, location: str) -> DataFrame:
     """Grade or marker of each group, characteristic and submission."""
-    return _profile_run(spark, location).grades
+    return _profile_run(spark, location, several_readers=True).grades
 
 
 def mixed_groups(spark: SparkSession, location: str) -> DataFrame:
     """Group rows whose QC grades disagree."""
-    return _profile_run(spark, location).mixed
+    return _profile_run(spark, location, several_readers=True).mixed
 
 
 def assign_group_grades(spark: SparkSession, location: str) -> DataFrame:

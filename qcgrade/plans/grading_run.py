@@ -11,6 +11,8 @@ Spark cannot share their computation within one plan. With `materialize`
 session's checkpoint directory, the shared folder the cluster names for
 intermediate data: the two large joins behind them run once, and a lost
 executor later costs a re-read of that table instead of a rerun of the joins.
+Runs that need the memberships for the profile alone store the smaller table of
+profile counts instead (`store_profile`).
 """
 
 from __future__ import annotations
@@ -38,15 +40,17 @@ class GradingRun:
     """The stages of grading one snapshot of the four source tables."""
 
     def __init__(self, tables: SourceTables, policy: GradingPolicy = DEFAULT_POLICY,
-                 materialize: bool = True):
+                 materialize: bool = True, store_profile: bool = False):
         self.tables = tables
         self.policy = policy
         self.materialize = materialize
+        self.store_profile = store_profile
 
     @classmethod
     def from_location(cls, spark: SparkSession, location: str,
-                      policy: GradingPolicy = DEFAULT_POLICY, materialize: bool = True) -> "GradingRun":
-        return cls(read_tables(spark, location), policy, materialize)
+                      policy: GradingPolicy = DEFAULT_POLICY, materialize: bool = True,
+                      store_profile: bool = False) -> "GradingRun":
+        return cls(read_tables(spark, location), policy, materialize, store_profile)
 
     # -- inputs and memberships ------------------------------------------
     @cached_property
@@ -93,6 +97,14 @@ class GradingRun:
             return []
         return skew.find_hot_keys(self.member_keys, profile.GROUP_KEY, threshold)
 
+    @cached_property
+    def hot_groups(self) -> list:
+        """Activity groups with at least `policy.hot_key_rows` distinct memberships over all characteristics."""
+        threshold = self.policy.hot_key_rows
+        if self.member_key_rows < threshold:
+            return []
+        return skew.find_hot_keys(self.member_keys, ["ActGrpID"], threshold)
+
     @cached_property
     def qc(self) -> DataFrame:
         return enrich.qc_samples(self.members, self.policy)
@@ -100,17 +112,20 @@ class GradingRun:
     # -- profile and group grades ---------------------------------------
     @cached_property
     def stats(self) -> DataFrame:
-        return profile.membership_stats(self.member_keys, self.policy)
+        counts = profile.membership_stats(self.member_keys, self.policy)
+        return materialized(counts, "profile_counts") if self.store_profile else counts
 
     @cached_property
     def hot_profile_keys(self) -> tuple[list, list]:
         """Group keys and submission keys with at least `policy.hot_key_rows` profile rows.
 
-        Searched only for materialised runs whose memberships (an upper bound
-        on profile rows) can hold that many.
+        Searched only where a stored table (the profile counts, or the memberships
+        as an upper bound on them) shows that there can be that many.
         """
         threshold = self.policy.hot_key_rows
-        if not self.materialize or self.member_key_rows < threshold:
+        if not (self.materialize or self.store_profile):
+            return [], []
+        if (self.stats.count() if self.store_profile else self.member_key_rows) < threshold:
             return [], []
         keyed = profile._submission_join_key(self.stats)
         return (skew.find_hot_keys(self.stats, profile.GROUP_KEY, threshold),
@@ -163,6 +178,10 @@ class GradingRun:
         lists = resolve.result_grade_lists(self.member_keys, self.grades, self.hot_group_keys)
         return resolve.resolution_inputs(self.pending, lists, resolve.result_spread_sets(self.spread))
 
+    def store_resolution(self) -> None:
+        """Store what grades are resolved from, for callers that read several stages behind it."""
+        self.resolution = materialized(self.resolution, "resolution")
+
     @cached_property
     def candidates(self) -> DataFrame:
         return resolve.candidate_grades(self.resolution)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from qcgrade.functions.columns import is_duplicate, is_qc_sample
 from qcgrade.operators import audits, detection, reports, resolve, spread
-from qcgrade.operators.anomalies import REVIEW_TRIGGER_CODES
+from qcgrade.operators.anomalies import REVIEW_TRIGGER_CODES, graded_results
 from qcgrade.operators.enrich import attach_activity
 from qcgrade.operators.profile import GROUP_KEY, graded_profile
 from qcgrade.plans import export_jobs
@@ -25,8 +25,8 @@ def _run(spark: SparkSession, location: str) -> GradingRun:
 
 
 def _profile_run(spark: SparkSession, location: str) -> GradingRun:
-    """A run whose memberships have one reader (the profile), so nothing is materialised."""
-    return GradingRun.from_location(spark, location, materialize=False)
+    """A run that reads the memberships through the profile alone, so only the profile counts are stored."""
+    return GradingRun.from_location(spark, location, materialize=False, store_profile=True)
 
 
 # -- run summaries -------------------------------------------------------------
@@ -65,7 +65,7 @@ def clean_group_results(spark: SparkSession, location: str) -> DataFrame:
     """Memberships of clean activity groups."""
     run = _run(spark, location)
     rollup = reports.group_grade_rollup(reports.graded_memberships(run.review, run.member_rows), run.policy)
-    return reports.clean_group_results(reports.clean_groups(rollup), run.member_rows)
+    return reports.clean_group_results(reports.clean_groups(rollup), run.member_rows, run.hot_groups)
 
 
 def submission_review_rate(spark: SparkSession, location: str) -> DataFrame:
@@ -79,7 +79,7 @@ def submission_review_rate(spark: SparkSession, location: str) -> DataFrame:
 def review_queue(spark: SparkSession, location: str) -> DataFrame:
     """Results sent to review, with the reasons that sent each one."""
     run = _run(spark, location)
-    return reports.review_queue(run.review, run.preliminary, run.policy)
+    return reports.review_queue(run.graded, run.policy)
 
 
 def review_reason_tally(spark: SparkSession, location: str) -> DataFrame:
@@ -116,8 +116,7 @@ def grade_changes_vs_stored(spark: SparkSession, location: str) -> DataFrame:
 def grade_lineage(spark: SparkSession, location: str) -> DataFrame:
     """Per pending result: memberships, candidate source and count, and both grades."""
     run = _run(spark, location)
-    lineage = resolve.grade_lineage(run.resolution)
-    return lineage.join(run.review.select("ResultID", "final_DQL"), "ResultID", "left").select(
+    return graded_results(resolve.grade_lineage(run.resolution), run.anomaly_counts, run.policy).select(
         "ResultID", "k", "source", "n_candidates", "prelim_DQL", "final_DQL"
     )
 
@@ -137,9 +136,9 @@ def multi_group_results(spark: SparkSession, location: str) -> DataFrame:
 def spread_gap_results(spark: SparkSession, location: str) -> DataFrame:
     """Results of mixed groups that take no spread grade."""
     run = _run(spark, location)
-    in_timeline = run.timeline_keys.select("ResultID").distinct()
-    gaps = in_timeline.join(run.spread.select("ResultID"), "ResultID", "left_anti")
-    return gaps.join(run.preliminary, "ResultID", "inner").select(
+    without_spread = run.resolution.where(F.col("spread_set").isNull())
+    gaps = without_spread.join(run.timeline_keys.select("ResultID"), "ResultID", "left_semi")
+    return run.res_act.join(resolve.resolve_conflicts(gaps), "ResultID").select(
         "ResultID", "StartDateTime", "AgencyPREC", "prelim_DQL"
     )
 
