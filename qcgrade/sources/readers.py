@@ -47,13 +47,39 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     return conform(reader.load(f"{location.rstrip('/')}/{table}.{fmt}"), table)
 
 
+@dataclass(frozen=True)
+class JdbcSplit:
+    """How to read a database table in `parts` parallel queries.
+
+    `column` is a numeric, date or timestamp column of the table, and its values
+    between `lower` and `upper` are split evenly. Rows outside these bounds, and
+    those without a value, are read too: the bounds shape the parts and filter nothing.
+    """
+
+    column: str
+    lower: str | int
+    upper: str | int
+    parts: int
+
+
+def jdbc_options(url: str, db_table: str, properties: Mapping[str, str] | None = None,
+                 split: JdbcSplit | None = None) -> dict[str, str]:
+    """Options of Spark's JDBC reader for one table."""
+    options = {"url": url, "dbtable": db_table, **(properties or {})}
+    if split:
+        options |= {"partitionColumn": split.column, "lowerBound": str(split.lower),
+                    "upperBound": str(split.upper), "numPartitions": str(split.parts)}
+    return options
+
+
 def read_jdbc_table(spark: SparkSession, url: str, table: str, db_table: str | None = None,
-                    properties: Mapping[str, str] | None = None) -> DataFrame:
-    """Read one source table over JDBC; filters and projections push into the database."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", db_table or table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return conform(reader.load(), table)
+                    properties: Mapping[str, str] | None = None, split: JdbcSplit | None = None) -> DataFrame:
+    """Read one source table over JDBC; filters and projections push into the database.
+
+    Without `split` one task reads the whole table.
+    """
+    options = jdbc_options(url, db_table or table, properties, split)
+    return conform(spark.read.format("jdbc").options(**options).load(), table)
 
 
 @dataclass(frozen=True)
@@ -76,11 +102,16 @@ def read_tables(spark: SparkSession, location: str, fmt: str = "parquet",
 
 
 def read_jdbc_tables(spark: SparkSession, url: str, table_names: Mapping[str, str] | None = None,
-                     properties: Mapping[str, str] | None = None) -> SourceTables:
-    """Read the four source tables from a database, `table_names` mapping ours to its names."""
-    names = dict(table_names or {})
+                     properties: Mapping[str, str] | None = None,
+                     splits: Mapping[str, JdbcSplit] | None = None) -> SourceTables:
+    """Read the four source tables from a database.
+
+    `table_names` maps our table names to the database's, and `splits` to how
+    each large table is read in parallel.
+    """
+    names, splits = table_names or {}, splits or {}
     return SourceTables(
-        **{t: read_jdbc_table(spark, url, t, names.get(t, t), properties) for t in TABLE_NAMES}
+        **{t: read_jdbc_table(spark, url, t, names.get(t, t), properties, splits.get(t)) for t in TABLE_NAMES}
     )
 
 

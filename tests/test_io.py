@@ -14,7 +14,7 @@ from qcgrade.operators import audits
 from qcgrade.plans import export_jobs, report_queries
 from qcgrade.plans.grading_run import GradingRun
 from qcgrade.sources import sinks
-from qcgrade.sources.readers import MissingColumnsError, conform, read_tables
+from qcgrade.sources.readers import JdbcSplit, MissingColumnsError, conform, jdbc_options, read_tables
 from qcgrade.sources.schemas import REVIEW_SCHEMA
 
 
@@ -34,6 +34,15 @@ def test_extra_columns_pass_and_types_are_declared(spark, smallest):
     assert dict(tables.activities.dtypes)["StartDateTime"] == "timestamp_ntz"
 
 
+def test_database_table_is_read_in_parts():
+    whole = jdbc_options("jdbc:some:url", "tblResults", {"fetchsize": "5000"})
+    assert whole == {"url": "jdbc:some:url", "dbtable": "tblResults", "fetchsize": "5000"}
+    split = JdbcSplit("EntryDate", "2001-01-01", "2025-01-01", 48)
+    assert jdbc_options("jdbc:some:url", "tblResults", split=split) == {
+        "url": "jdbc:some:url", "dbtable": "tblResults", "partitionColumn": "EntryDate",
+        "lowerBound": "2001-01-01", "upperBound": "2025-01-01", "numPartitions": "48"}
+
+
 def test_csv_round_trip_keeps_values(spark):
     schema = T.StructType([
         T.StructField("s", T.StringType()), T.StructField("d", T.DoubleType()),
