@@ -3,14 +3,16 @@
 Fingerprints are compared through an embedding: the number of set bits in each
 two-bit segment. One differing bit changes one of these counts by one, so the
 Manhattan distance of two count vectors never exceeds the number of differing
-bits. The counts are cut into a few groups; within distance d at most d groups
-can differ, so two near fingerprints share a grid cell made of the counts of some
-two groups. Only fingerprints that share a cell are compared bit by bit.
+bits. The counts are cut into groups; within distance d at most d groups can
+differ, so two near fingerprints share a grid cell made of the counts of all
+groups but some d. Only fingerprints that share a cell are compared bit by bit.
+More groups give more and finer cells: their number follows the table's size.
 """
 
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 from typing import Iterator
 
 import numpy as np
@@ -26,6 +28,11 @@ SEED = 42
 BLOCK = 2048
 # Up to this many fingerprints of a cell are compared across all cells at once.
 SMALL_CELL = 8
+# Work of sending one fingerprint to one cell, in comparisons of two fingerprints.
+SENDING = 8
+SEGMENTS = 32
+# Bits of information in a segment's count, which is 0, 1, 1 or 2 for its four values.
+SEGMENT_BITS = 1.5
 
 
 def simhash(text: str | None, shingle: int) -> int:
@@ -99,17 +106,32 @@ def spanning_links(values: np.ndarray, distance: int) -> tuple[list, list]:
     return left, right
 
 
-def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
+def segment_groups(rows: int, distance: int) -> int:
+    """How many groups of segments make links among `rows` fingerprints cheapest to find.
+
+    Each fingerprint goes to one cell for every way to leave out `distance` groups
+    and meets the others there. Any number above `distance` finds the same links.
+    """
+
+    def work(groups: int) -> float:
+        cells = 2 ** (SEGMENTS * SEGMENT_BITS * (groups - distance) / groups)
+        return comb(groups, distance) * (SENDING + rows / cells)
+
+    return min(range(distance + 1, SEGMENTS + 1), key=work)
+
+
+def near_links(prints: DataFrame, distance: int = 3, groups: int | None = None) -> DataFrame:
     """Links (`a`, `b`) that connect all distinct fingerprints at most `distance` bits apart.
 
     `prints` holds distinct bigint fingerprints in its only column. Within one
     cell, only links that connect something new are returned, so a dense group of
-    n fingerprints gives fewer than n links per cell and not all pairs.
+    n fingerprints gives fewer than n links per cell and not all pairs. `groups` of
+    segments shape the cells, not the result (see `segment_groups`, the default).
     """
     name = prints.columns[0]
-    groups = distance + 2
-    bits = [sum(3 << 2 * s for s in range(32) if s * groups // 32 == g) for g in range(groups)]
-    masks = [bits[i] | bits[j] for i, j in combinations(range(groups), 2)]
+    groups = groups or segment_groups(prints.count(), distance)
+    bits = [sum(3 << 2 * s for s in range(SEGMENTS) if s * groups // SEGMENTS == g) for g in range(groups)]
+    masks = [sum(kept) for kept in combinations(bits, groups - distance)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     value, low_bits = F.col(name), F.lit(0x5555555555555555)
     odd, even = F.shiftrightunsigned(value, 1).bitwiseAND(low_bits), value.bitwiseAND(low_bits)
