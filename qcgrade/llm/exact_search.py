@@ -6,6 +6,10 @@ of two segments is at most size * (mean * mean + deviation * deviation), which i
 the same as a lower bound on their distance. Candidates that cannot enter a
 query's list at a coarse resolution are never looked at in a finer one, and only
 the survivors are computed in full.
+
+A first search over a share of the vectors gives each query a score that its list
+reaches at least. The search over all vectors starts from it, so that tasks return
+few matches that do not make the list, however many tasks there are.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ QUERY_BLOCK = 1024
 PASS_BLOCKS = 16
 CANDIDATES = 1024
 PAIRS = 100_000
+# One in so many vectors takes part in the first search.
+FIRST_SHARE = 32
 
 
 def segment_statistics(rows: np.ndarray, segments: int) -> np.ndarray:
@@ -34,13 +40,15 @@ def segment_statistics(rows: np.ndarray, segments: int) -> np.ndarray:
 
 
 class BestMatches:
-    """The best `k` candidates met so far for each query of a block."""
+    """The best `k` candidates met so far for each query of a block, of those that reach its floor."""
 
-    def __init__(self, queries: np.ndarray, k: int):
+    def __init__(self, queries: np.ndarray, k: int, floors: list | None = None):
         self.queries, self.k = queries, k
         self.levels = [segment_statistics(queries, s) for s in SEGMENTS]
         self.norms = np.sqrt((queries.astype(float) ** 2).sum(1))
         self.enough = np.full(len(queries), -np.inf)  # the k-th best score
+        for query, score in floors or []:
+            self.enough[query] = score
         self.found = np.empty((3, 0), np.int64)  # query, score, id
 
     def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
@@ -106,14 +114,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     queries = stored(queries.withColumn("block", F.monotonically_increasing_id()), "query-blocks")
     numbers = [block for _, block in sorted(queries.select("size", "block").collect())]
     candidates = blocks(usable_rows.select(*columns), 8 * CANDIDATES)
+    share = blocks(usable_rows.where(F.pmod(F.xxhash64(key), F.lit(FIRST_SHARE)) == 0).select(*columns), 8 * CANDIDATES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, tuple[np.ndarray, BestMatches]] = {}
         for batch in batches:
-            for row in batch.to_pylist():
+            for at, row in enumerate(batch.drop_columns(["floors"]).to_pylist()):
                 matrix = lambda name: np.frombuffer(row[name], np.int64).reshape(-1, row["size"])
                 if row["block"] not in best:
-                    best[row["block"]] = np.frombuffer(row["query_ids"], np.int64), BestMatches(matrix("queries"), k + 1)
+                    floors = [(f["query"], f["score"]) for f in batch.column("floors")[at].as_py() or []]
+                    best[row["block"]] = np.frombuffer(row["query_ids"], np.int64), BestMatches(matrix("queries"), k + 1, floors)
                 ids, rows = np.frombuffer(row["ids"], np.int64), matrix("vectors")
                 for i in range(0, len(ids), CANDIDATES):
                     best[row["block"]][1].add(ids[i:i + CANDIDATES], rows[i:i + CANDIDATES])
@@ -124,19 +134,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
                 "block": pa.array([block] * len(query), pa.int64()), "query": query, "query_id": ids[query],
                 "vec_id": found, "score": score, "own": (ids[query] == found) & (score == own)})
 
+    def searched(some: DataFrame, among: DataFrame, name: str) -> DataFrame:
+        return stored(among.join(F.broadcast(some), "size").mapInArrow(
+            search, "block long, query long, query_id long, vec_id long, score long, own boolean"), name)
+
+    best_first = [F.desc("score"), F.asc("vec_id")]
+    rank = F.row_number().over(Window.partitionBy("block", "query").orderBy(*best_first))
+    no_floors = F.lit(None).cast("array<struct<query:bigint,score:bigint>>")
     passes = []
     for first in range(0, len(numbers), PASS_BLOCKS):
         some = queries.where(F.col("block").isin(numbers[first:first + PASS_BLOCKS])).withColumnsRenamed(
             {"ids": "query_ids", "vectors": "queries"})
-        passes.append(stored(candidates.join(F.broadcast(some), "size").mapInArrow(
-            search, "block long, query long, query_id long, vec_id long, score long, own boolean"), "matches"))
+        first_matches = searched(some.withColumn("floors", no_floors), share, "first-matches")
+        floors = first_matches.withColumn("rank", rank).where(F.col("rank") == k + 1).groupBy("block").agg(
+            F.collect_list(F.struct("query", "score")).alias("floors"))  # one for each of a block's queries
+        passes.append(searched(some.join(floors, "block", "left"), candidates, "matches"))
     if not passes:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     found = passes[0]
     for more in passes[1:]:
         found = found.unionByName(more)
-    best_first = [F.desc("score"), F.asc("vec_id")]
     once = F.row_number().over(Window.partitionBy("block", "query", "own").orderBy(*best_first))
-    rank = F.row_number().over(Window.partitionBy("block", "query").orderBy(*best_first))
     others = found.withColumn("once", once).where("not own or once > 1")
     return others.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

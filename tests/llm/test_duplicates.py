@@ -49,6 +49,29 @@ def test_simhash_groups(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_fingerprints_link_whatever_the_grid(spark):
+    dice = random.Random(9)
+    values = {dice.getrandbits(64) for _ in range(20)}
+    for value in list(values):
+        for _ in range(6):
+            for bit in dice.sample(range(64), dice.randint(1, 5)):
+                value ^= 1 << bit
+            values.add(value)
+    signed = sorted(v - (1 << 64) if v >> 63 else v for v in values)
+    want = groups(len(signed), lambda a, b: ((signed[a] ^ signed[b]) & (1 << 64) - 1).bit_count() <= 3)
+    prints = spark.createDataFrame([(v,) for v in signed], "print long")
+    place = {v: i for i, v in enumerate(signed)}
+    for number in (None, 4, 6, 8):
+        links = {(place[r.a], place[r.b]) for r in simhash.near_links(prints, 3, number).collect()}
+        assert all(((signed[a] ^ signed[b]) & (1 << 64) - 1).bit_count() <= 3 for a, b in links)
+        assert groups(len(signed), lambda a, b: (a, b) in links or (b, a) in links) == want
+
+
+def test_larger_tables_of_fingerprints_get_finer_cells():
+    numbers = [simhash.segment_groups(10 ** e, 3) for e in range(13)]
+    assert numbers == sorted(numbers) and numbers[0] == 4 and numbers[-1] > 8
+
+
 def test_repeated_passages_go(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 3000)  # so that one key spreads over groups
     dice, span = random.Random(5), 70
@@ -118,3 +141,25 @@ def test_query_vectors_stay_spread_over_tasks(spark, monkeypatch):
     found = exact_search.nearest(vectors, F.lit(True), k=1).collect()
     assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (39, 38), *((i, 39) for i in range(1, 39))}
     assert len(plans) == 1 and "SinglePartition" not in plans[0]
+
+
+def test_tasks_return_few_matches_that_do_not_make_the_list(spark, monkeypatch):
+    rows = {}
+
+    def stored(df, name):
+        out = work.stored(df, name)
+        rows[name] = out.count()
+        return out
+
+    monkeypatch.setattr(exact_search, "stored", stored)
+    monkeypatch.setattr(exact_search, "FIRST_SHARE", 4)
+    values = np.random.default_rng(7).integers(-9, 10, (1500, 6))
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(values.astype(float).tolist())],
+                                    "vec_id long, embedding array<double>").repartition(30)
+    got = exact_search.nearest(vectors, F.col("vec_id") % 50 == 0, k=5, scale=1).collect()
+    want = []
+    for query in range(0, 1500, 50):
+        order = [i for i in np.lexsort((np.arange(1500), -(values @ values[query]))) if i != query][:5]
+        want += [(query, n + 1, i, values[i] @ values[query]) for n, i in enumerate(order)]
+    assert sorted(map(tuple, got)) == want
+    assert rows["matches"] < 30 * 6 * 30 / 4  # queries, matches each task may return for one, tasks
