@@ -111,13 +111,15 @@ def segment_groups(rows: int, distance: int) -> int:
 
     Each fingerprint goes to one cell for every way to leave out `distance` groups
     and meets the others there. Any number above `distance` finds the same links.
+    A cell holds at least two groups: fingerprints of real texts resemble each other,
+    and those that agree in a single group are many more than the estimate says.
     """
 
     def work(groups: int) -> float:
         cells = 2 ** (SEGMENTS * SEGMENT_BITS * (groups - distance) / groups)
         return comb(groups, distance) * (SENDING + rows / cells)
 
-    return min(range(distance + 1, SEGMENTS + 1), key=work)
+    return min(range(distance + 2, SEGMENTS + 1), key=work)
 
 
 def near_links(prints: DataFrame, distance: int = 3, groups: int | None = None) -> DataFrame:

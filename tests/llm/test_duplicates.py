@@ -69,7 +69,7 @@ def test_near_fingerprints_link_whatever_the_grid(spark):
 
 def test_larger_tables_of_fingerprints_get_finer_cells():
     numbers = [simhash.segment_groups(10 ** e, 3) for e in range(13)]
-    assert numbers == sorted(numbers) and numbers[0] == 4 and numbers[-1] > 8
+    assert numbers == sorted(numbers) and numbers[0] == 5 and numbers[-1] > 8
 
 
 def test_repeated_passages_go(spark, monkeypatch):
