@@ -32,7 +32,7 @@ FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent cookie "
     "cookies disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notification pagination "
-    "popup promo promotion related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+    "popup promo promotion related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 # Words beside one of those names that say the element is something else, such as "with-sidebar".
 OTHER_USE = frozenset("free has no with without".split())
 # An element that starts here ends an open one of these, unless one of the third kind lies between.
@@ -43,7 +43,8 @@ IMPLIED_ENDS = {
 PARAGRAPH = ({"p"}, BLOCKS - {"p"})
 # Elements that continue an article beside its main part, however short they are.
 PROSE = frozenset("blockquote dl figure h1 h2 h3 h4 h5 h6 header hr li ol p pre section table ul".split())
-NAME_WORD = re.compile(r"[a-z]+")
+# Words of a class or id; "userComments" holds two.
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 def names_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
@@ -56,8 +57,8 @@ def names_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) ->
         return True
     if (attrs.get("role") or "").lower() in FURNITURE_ROLES:
         return True
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split():
-        words = set(NAME_WORD.findall(name))
+    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
+        words = {w.lower() for w in NAME_WORD.findall(name)} | set(NAME_WORD.findall(name.lower()))
         if words & FURNITURE_NAMES and not words & OTHER_USE:
             return True
     return False
@@ -75,6 +76,7 @@ class Page(HTMLParser):
         self.tags, self.parents, self.furniture = [""], [-1], [False]
         self.open, self.counts = [0], {}
         self.holds_article: set[int] = set()
+        self.region, self.titled = 0, set()  # latest outermost article or main element; those with a main heading
         self.runs: list[tuple[int, int, str]] = []  # element, block number, text
         self.block = 0
         self.feed(html)
@@ -115,6 +117,10 @@ class Page(HTMLParser):
                 if tag != "h1" or self.tags[above] == "form":
                     self.holds_article.add(above)
                 above = self.parents[above]
+        if tag in ("article", "main") and not inside:
+            self.region = at
+        elif tag == "h1" and inside:
+            self.titled.add(self.region)
         self.open.append(at)
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
@@ -138,6 +144,22 @@ def density(chars: int, tags: int, link_chars: int, link_tags: int, page_share:
     return chars / max(tags, 1) * max(weight, 0.0)
 
 
+def titled_article(page: Page, chars: list[int], left_out: list[bool]) -> list[bool]:
+    """Marks the elements of the page's only article or main element that has a main heading and more text.
+
+    Reader comments beside it can be longer than the article. Without such an element, or
+    with several, all elements are marked.
+    """
+    titled = [at for at in page.titled if not left_out[at]]
+    if len(titled) == 1:
+        inside = [at == titled[0] for at in range(len(chars))]
+        for at in range(titled[0] + 1, len(chars)):
+            inside[at] = inside[page.parents[at]]
+        if chars[titled[0]] > sum(n for n, tag, here in zip(chars, page.tags, inside) if here and tag == "h1"):
+            return inside
+    return [True] * len(chars)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: one line per block, character references decoded."""
     page = Page(html or "")
@@ -169,7 +191,8 @@ def main_text(html: str | None) -> str:
     for at in range(1, size):
         if not left_out[at]:
             sums[parents[at]] += dense[at]
-    best = max(range(size), key=lambda i: (sums[i], -i) if not left_out[i] else (-1.0, 0))
+    searched = titled_article(page, chars, left_out)
+    best = max(range(size), key=lambda i: (sums[i], -i) if searched[i] and not left_out[i] else (-1.0, 0))
 
     path = [best]
     while path[-1]:

@@ -84,6 +84,11 @@ PAGES = [
     (f"<form><header>Site</header><main class='with-sidebar'><header><h1>T</h1></header>{PARTS}<aside>{PARTS}</aside>"
      "<div style='display:none'>x</div><div class=cookie-notice>We use cookies</div></main></form>",
      "T\nA first paragraph, with some words & signs.\nShort."),
+    (f"<div class=post><h1>T</h1>{PARTS}<div class=adBox>Buy</div></div><div id=userComments>{PARTS * 9}</div>",
+     "T\nA first paragraph, with some words & signs.\nShort."),
+    (f"<article><h1>T</h1>{PARTS}</article><section><article>{PARTS * 9}</article></section>",
+     "T\nA first paragraph, with some words & signs.\nShort."),
+    (f"<main><h1>T</h1></main><div>{PARTS}</div>", "A first paragraph, with some words & signs.\nShort."),
     ("<article><p><b>never closed<br>here<p>next</article>", "never closed here\nnext"),
     ("<article>" + "<b>" * 30_000 + "deep" + "</i>" * 30_000 + "<p>" + "word " * 50_000, "deep\n" + " ".join(["word"] * 50_000)),
 ]
