@@ -8,6 +8,9 @@ shares the duplicate's slot, and a station with a long record is never one group
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from qcgrade.operators.detection import is_measured
@@ -36,14 +39,16 @@ def duplicate_pairs(results: DataFrame, activities: DataFrame, policy: GradingPo
     """Each duplicate's result with its partner, the difference, and the duplicate's station and time.
 
     Of several partners sampled at the latest time, the smallest ResultID counts.
-    Duplicates without a partner keep null partner columns.
+    Duplicates without a partner keep null partner columns, as do those without a
+    submission, station, characteristic or time.
     """
     rows = attach_activity(results.select("ResultID", "ActivityID", "CharID", "Unit", "Result"), activities,
                            ["SubID", "MLocID", "ActivityType", "StartDateTime"])
     rows = rows.where(F.col("ActivityType").isin(*policy.duplicate_types, *policy.routine_types)).select(
         "ResultID", "ActivityType", "SubID", "MLocID", "CharID", F.lower("Unit").alias("unit"), "StartDateTime", "Result",
         F.col("ActivityType").isin(*policy.duplicate_types).alias("is_duplicate"))
-    placed = F.col("SubID").isNotNull() & F.col("MLocID").isNotNull() & F.col("StartDateTime").isNotNull()
+    known = [F.col(c).isNotNull() for c in ("SubID", "MLocID", "CharID", "StartDateTime")]
+    placed = reduce(operator.and_, known)
     slot = F.floor(F.expr("timestampdiff(MINUTE, TIMESTAMP_NTZ '1970-01-01 00:00:00', StartDateTime)") / MINUTES)
     partner = F.struct("StartDateTime", F.col("ResultID").alias("id"), F.col("Result").alias("value"))
 
