@@ -5,12 +5,13 @@ joins use one key expression, so Spark shuffles the results once and the
 second join reuses the first join's partitioning. Results without an
 ActivityID would all hash to one shuffle partition; their key falls back to
 the ResultID, which spreads them evenly, and an explicit condition keeps
-them from matching anything.
+them from matching anything. The key is an expression rather than a column, so
+it isn't shuffled beside the ActivityID.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from qcgrade.functions.columns import is_pending, is_qc_sample
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
@@ -22,33 +23,24 @@ MEMBERSHIP_COLUMNS = [
     "AgencyPREC", "ActGrpID",
 ]
 
-_KEY = "_activity_key"
-
-
 def pending_results(results: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Results whose status is the pending status, ignoring letter case only."""
     return results.where(is_pending(F.col("RsltStatus"), policy))
 
 
-def _spread_key(df: DataFrame) -> DataFrame:
-    # Null ActivityIDs take the (unique) ResultID as shuffle key so they do not
-    # pile into one partition; the join condition stops them from matching.
-    return df.withColumn(_KEY, F.coalesce(F.col("ActivityID"), F.col("ResultID")))
+def _same_activity(df: DataFrame, other: DataFrame, column: str) -> Column:
+    """Whether `column` of `other` is the ActivityID of `df`, as a condition of a left join.
 
+    Null ActivityIDs take the (unique) ResultID as shuffle key, so that they don't pile
+    into one partition; the second part stops them from matching.
+    """
+    return (F.coalesce(df["ActivityID"], df["ResultID"]) == other[column]) & df["ActivityID"].isNotNull()
 
-def attach_activity(df: DataFrame, activities: DataFrame, columns: list[str]) -> DataFrame:
-    """`df` with the given columns of the activity whose ActivityID matches exactly.
 
-    No match gives nulls. The output keeps an internal join key column, on
-    which it is partitioned.
-    """
+def attach_activity(df: DataFrame, activities: DataFrame, columns: list[str]) -> DataFrame:
+    """`df` with the given columns of the activity whose ActivityID matches exactly; no match gives nulls."""
     act = activities.select(F.col("ActivityID").alias("_act_id"), *[F.col(c) for c in columns])
-    left = df if _KEY in df.columns else _spread_key(df)
-    return left.join(
-        act,
-        (left[_KEY] == act["_act_id"]) & left["ActivityID"].isNotNull(),
-        "left",
-    ).drop("_act_id")
+    return df.join(act, _same_activity(df, act, "_act_id"), "left").drop("_act_id")
 
 
 def results_with_activity(pending: DataFrame, activities: DataFrame) -> DataFrame:
@@ -63,16 +55,8 @@ def memberships(res_act: DataFrame, activity_groups: DataFrame,
     A result with no junction row, or a junction row with a null group, is
     placed in the pool group. Repeated junction rows repeat the membership.
     """
-    grp = activity_groups.select(
-        F.col("ActivityID").alias("_grp_act_id"), F.col("ActGrpID").alias("_grp_id")
-    )
-    left = res_act if _KEY in res_act.columns else _spread_key(res_act)
-    joined = left.join(
-        grp,
-        (left[_KEY] == grp["_grp_act_id"]) & left["ActivityID"].isNotNull(),
-        "left",
-    )
-    return joined.select(
+    links = activity_groups.select(F.col("ActivityID").alias("_grp_act_id"), F.col("ActGrpID").alias("_grp_id"))
+    return res_act.join(links, _same_activity(res_act, links, "_grp_act_id"), "left").select(
         *[F.col(c) for c in MEMBERSHIP_COLUMNS if c != "ActGrpID"],
         F.coalesce(F.col("_grp_id"), F.lit(policy.pool_group)).alias("ActGrpID"),
     )
@@ -84,17 +68,21 @@ def enrich_results(pending: DataFrame, activities: DataFrame, activity_groups: D
     return memberships(results_with_activity(pending, activities), activity_groups, policy)
 
 
-def membership_keys(members: DataFrame) -> DataFrame:
+def membership_keys(res_act: DataFrame, activity_groups: DataFrame,
+                    policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Distinct memberships with `mn`, how many junction rows repeat each.
 
-    One row per (ResultID, ActGrpID, CharID); the other columns depend on the
-    result alone. Every grading stage reads this one aggregate, so Spark
-    shuffles the memberships once and reuses that exchange in every branch,
-    and repeated junction rows become a count instead of extra rows.
+    One row per (ResultID, ActGrpID); the other columns depend on the result alone.
+    The junction rows are counted before they meet the results, so the memberships
+    themselves are never shuffled to find their repeats.
     """
-    keys = ["ResultID", "ActGrpID", "CharID", "SubID", "ActivityID", "ActivityType",
-            "StartDateTime", "AgencyPREC"]
-    return members.groupBy(*keys).agg(F.count(F.lit(1)).alias("mn"))
+    links = activity_groups.groupBy(
+        F.col("ActivityID").alias("_grp_act_id"), F.coalesce("ActGrpID", F.lit(policy.pool_group)).alias("_grp_id")
+    ).agg(F.count(F.lit(1)).alias("_links"))
+    return res_act.join(links, _same_activity(res_act, links, "_grp_act_id"), "left").select(
+        "ResultID", F.coalesce("_grp_id", F.lit(policy.pool_group)).alias("ActGrpID"), "CharID", "SubID", "ActivityID",
+        "ActivityType", "StartDateTime", "AgencyPREC", F.coalesce("_links", F.lit(1)).cast("bigint").alias("mn"),
+    )
 
 
 def qc_samples(members: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:

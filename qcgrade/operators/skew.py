@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, functions as F
 MAX_HOT_KEYS = 10_000
 
 
-def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> list[tuple]:
-    """The `MAX_HOT_KEYS` largest keys of `df` with at least `hot_rows` rows."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+def find_hot_keys(df: DataFrame, keys: Sequence[str], hot_rows: int, rows: str | None = None) -> list[tuple]:
+    """The `MAX_HOT_KEYS` largest keys of `df` with at least `hot_rows` rows.
+
+    `rows` names a column that says how many rows each row of `df` stands for.
+    """
+    counts = df.groupBy(*keys).agg(F.sum(F.col(rows) if rows else F.lit(1)).alias("_rows"))
     largest = counts.where(F.col("_rows") >= hot_rows).orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS)
     return [tuple(r) for r in largest.select(*keys).collect()]
 

@@ -17,7 +17,7 @@ plain equi-join followed by a filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from qcgrade.functions.columns import is_duplicate, null_aware_max, when_known
 from qcgrade.operators.ordering import positioned
@@ -126,8 +126,19 @@ def worst_grade_per_timestamp(timeline: DataFrame) -> DataFrame:
     )
 
 
-def spread_thresholds(validity: DataFrame) -> DataFrame:
-    """Per mixed group key and duplicate grade: the `lo` and `hi` bounds of its range."""
+def spread_thresholds(timeline: DataFrame, ordered: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
+                      worst_per_time: bool = False) -> DataFrame:
+    """Per mixed group key and duplicate grade: the `lo` and `hi` bounds of its range.
+
+    With `worst_per_time` a duplicate passes on the worst duplicate grade of its group key
+    and time instead of its own; the times it applies to stay the same.
+    """
+    validity = qc_validity(ordered, policy, every_copy=False)
+    if worst_per_time:
+        worst = worst_grade_per_timestamp(timeline).select(*[F.col(c).alias(f"_{c}") for c in GROUP_KEY],
+                                                           F.col("StartDateTime").alias("_time"), "worst_grade")
+        same = [F.col(c) == F.col(f"_{c}") for c in GROUP_KEY] + [F.col("StartDateTime").eqNullSafe(F.col("_time"))]
+        validity = validity.join(worst, same, "left").withColumn("AgencyPREC", F.col("worst_grade"))
     t = F.col("StartDateTime")
     open_start = (F.col("position") == 1) | F.col("applicable_after").isNull()
     return validity.groupBy(*GROUP_KEY, F.col("AgencyPREC").alias("spread_grade")).agg(
@@ -136,25 +147,17 @@ def spread_thresholds(validity: DataFrame) -> DataFrame:
     )
 
 
+def covers(time: Column, lo: Column, hi: Column) -> Column:
+    """Whether a grade with the bounds `lo` and `hi` applies at a time."""
+    return (time <= lo) | (time > hi)
+
+
 def spread_matches(timeline: DataFrame, thresholds: DataFrame, hot: list | None = None) -> DataFrame:
     """Timeline rows with each grade of their key whose range covers their time."""
-    r = F.col("StartDateTime")
     joined = join_splitting_hot_keys(timeline, thresholds, GROUP_KEY, "inner", hot)
-    return joined.where((r <= F.col("lo")) | (r > F.col("hi")))
-
+    return joined.where(covers(F.col("StartDateTime"), F.col("lo"), F.col("hi")))
 
-def spread_grades(timeline: DataFrame, ordered: DataFrame, policy: GradingPolicy = DEFAULT_POLICY,
-                  hot: list | None = None, worst_per_time: bool = False) -> DataFrame:
-    """Distinct (ResultID, spread_grade) pairs taken by time from mixed groups.
 
-    With `worst_per_time` a duplicate passes on the worst duplicate grade of its group key
-    and time instead of its own; the times it applies to stay the same.
-    """
-    validity = qc_validity(ordered, policy, every_copy=False)
-    if worst_per_time:
-        worst = worst_grade_per_timestamp(timeline).select(*[F.col(c).alias(f"_{c}") for c in GROUP_KEY],
-                                                           F.col("StartDateTime").alias("_time"), "worst_grade")
-        same = [F.col(c) == F.col(f"_{c}") for c in GROUP_KEY] + [F.col("StartDateTime").eqNullSafe(F.col("_time"))]
-        validity = validity.join(worst, same, "left").withColumn("AgencyPREC", F.col("worst_grade"))
-    matches = spread_matches(timeline, spread_thresholds(validity), hot)
-    return matches.select("ResultID", "spread_grade").distinct()
+def spread_grades(timeline: DataFrame, thresholds: DataFrame, hot: list | None = None) -> DataFrame:
+    """Distinct (ResultID, spread_grade) pairs taken by time from mixed groups."""
+    return spread_matches(timeline, thresholds, hot).select("ResultID", "spread_grade").distinct()

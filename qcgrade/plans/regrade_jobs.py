@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from qcgrade.operators import anomalies as an
-from qcgrade.operators import detection, repairs, resolve, spread, trips, upkeep
+from qcgrade.operators import detection, enrich, repairs, resolve, spread, trips, upkeep
 from qcgrade.plans.grading_run import GradingRun
 from qcgrade.sources import sinks
 from qcgrade.sources.readers import read_table, read_tables
@@ -96,12 +96,11 @@ def documented_review(run: GradingRun) -> DataFrame:
     however many groups a result has, and unknown anomaly types are ignored instead of
     hiding a result's other flags.
     """
-    spread_sets = resolve.result_spread_sets(spread.spread_grades(
-        run.timeline_keys, run.ordered_duplicates, run.policy, run.hot_group_keys, worst_per_time=True))
-    lists = resolve.result_grade_lists(run.member_keys, run.grades, run.hot_group_keys)
-    resolved = resolve.resolve_to_worst(resolve.resolution_inputs(run.pending, lists, spread_sets))
-    counts = an.anomaly_counts(run.pending, run.classified.where("code IS NOT NULL"))
-    return an.final_grades(resolve.preliminary_grades(run.res_act, resolved), counts, run.policy)
+    thresholds = spread.spread_thresholds(run.timeline_keys, run.ordered_duplicates, run.policy, worst_per_time=True)
+    inputs = resolve.resolution_inputs(run.member_keys, run.grades, thresholds, run.hot_group_keys)
+    resolved = resolve.resolve_to_worst(inputs, keep=enrich.ACTIVITY_COLUMNS)
+    return an.final_grades(resolve.preliminary_grades(run.pending, resolved), run.classified.where("code IS NOT NULL"),
+                           run.policy)
 
 
 def documented_rules_regrade(spark: SparkSession, location: str) -> DataFrame:

@@ -91,8 +91,7 @@ def ungraded_results(spark: SparkSession, location: str) -> DataFrame:
     """Review rows with a null or blank final grade, with their membership count."""
     run = _run(spark, location)
     final = F.col("final_DQL")
-    rows = run.review.where(final.isNull() | (final == ""))
-    return rows.join(run.k, "ResultID", "left").select(
+    return run.graded.where(final.isNull() | (final == "")).select(
         "ResultID", "CharID", "AgencyPREC", "prelim_DQL", "final_DQL", "k"
     )
 
@@ -116,7 +115,7 @@ def grade_changes_vs_stored(spark: SparkSession, location: str) -> DataFrame:
 def grade_lineage(spark: SparkSession, location: str) -> DataFrame:
     """Per pending result: memberships, candidate source and count, and both grades."""
     run = _run(spark, location)
-    return graded_results(resolve.grade_lineage(run.resolution), run.anomaly_counts, run.policy).select(
+    return graded_results(resolve.grade_lineage(run.resolution), run.classified, run.policy).select(
         "ResultID", "k", "source", "n_candidates", "prelim_DQL", "final_DQL"
     )
 
@@ -136,11 +135,8 @@ def multi_group_results(spark: SparkSession, location: str) -> DataFrame:
 def spread_gap_results(spark: SparkSession, location: str) -> DataFrame:
     """Results of mixed groups that take no spread grade."""
     run = _run(spark, location)
-    without_spread = run.resolution.where(F.col("spread_set").isNull())
-    gaps = without_spread.join(run.timeline_keys.select("ResultID"), "ResultID", "left_semi")
-    return run.res_act.join(resolve.resolve_conflicts(gaps), "ResultID").select(
-        "ResultID", "StartDateTime", "AgencyPREC", "prelim_DQL"
-    )
+    gaps = run.resolution.where(F.col("mixed") & F.col("spread_set").isNull())
+    return resolve.resolve_conflicts(gaps, keep=["StartDateTime", "AgencyPREC"])
 
 
 def mixed_group_spread_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -154,8 +150,7 @@ def mixed_group_spread_summary(spark: SparkSession, location: str) -> DataFrame:
         F.countDistinct(F.when(dup, F.col("AgencyPREC"))).cast("bigint").alias("distinct_grades"),
         F.countDistinct("ResultID").cast("bigint").alias("results"),
     )
-    validity = spread.qc_validity(run.ordered_duplicates, run.policy, every_copy=False)
-    matched = spread.spread_matches(tl, spread.spread_thresholds(validity), run.hot_group_keys)
+    matched = spread.spread_matches(tl, run.thresholds, run.hot_group_keys)
     spread_n = matched.groupBy(*GROUP_KEY).agg(F.countDistinct("ResultID").alias("_spread"))
     out = base.join(spread_n, GROUP_KEY, "left").withColumn(
         "spread", F.coalesce(F.col("_spread"), F.lit(0)).cast("bigint")

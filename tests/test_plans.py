@@ -48,3 +48,9 @@ def test_parquet_scans_prune_columns(spark, smallest):
 def test_profile_uses_no_window(spark, smallest):
     plan = grading_queries.qc_profile(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
     assert "windowspecdefinition" not in plan
+
+
+def test_review_table_reads_results_and_memberships_once(spark, smallest):
+    scans = [line for line in _plan(grading_queries.final_grades(spark, smallest)).splitlines() if "ReadSchema" in line]
+    assert sum("mn:bigint" in line for line in scans) == 1
+    assert sum("StoretQual:string" in line for line in scans) == 1
