@@ -51,6 +51,7 @@ def test_profile_uses_no_window(spark, smallest):
 
 
 def test_review_table_reads_results_and_memberships_once(spark, smallest):
-    scans = [line for line in _plan(grading_queries.final_grades(spark, smallest)).splitlines() if "ReadSchema" in line]
-    assert sum("mn:bigint" in line for line in scans) == 1
-    assert sum("StoretQual:string" in line for line in scans) == 1
+    plan = grading_queries.final_grades(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
+    read = [line for line in plan.splitlines() if "Relation [" in line]
+    assert sum(",RsltQual#" in line for line in read) == 1
+    assert sum(",mn#" in line and ",copies#" not in line for line in read) == 1

@@ -13,6 +13,7 @@ from compare import diff
 from qcgrade.plans.grading_run import GradingRun
 from qcgrade.sources import sinks
 from qcgrade.sources.readers import read_tables
+from qcgrade.sources.schemas import declared_schema
 from qcgrade.streaming import replay, review_stream
 
 
@@ -50,6 +51,10 @@ def test_stop_and_restart_give_the_log_of_grading_from_scratch(spark, smallest,
     assert not diff(replay.labelled_log(spark, work, numbers).collect(), want)
     table = review_stream.read_review_table(spark, f"{work}/state")
     assert not diff(table.collect(), GradingRun(tables).review.collect())
+    # Only pending results are kept, with the columns that grading reads.
+    kept = spark.read.parquet(f"{work}/state/results/results")
+    assert set(kept.columns) == {*declared_schema("results").fieldNames(), "batch_id", "attempt"}
+    assert kept.select("ResultID").distinct().count() == GradingRun(tables).pending.count()
 
 
 @pytest.mark.parametrize("folder", ["smallest", "odd"])
