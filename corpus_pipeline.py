@@ -1,8 +1,8 @@
 """Prepares a raw document table for language-model training, stage by stage.
 
-Documents of poor quality and those without a letter go, and unknown languages are
-filled in. One of each group of near duplicates stays, passages that repeat across the
-corpus are cut out, and what remains is packed into training sequences. Every stage but the last keeps
+Documents of poor quality and those without a letter go, and each document gets the language
+that its text is in. One of each group of near duplicates stays, passages that repeat across the
+corpus are cut out, and what remains is packed into training sequences of one language each. Every stage but the last keeps
 the columns of its input; each result is written before the next stage reads it.
 """
 
@@ -16,6 +16,7 @@ from qcgrade.llm import language_crf, packing, quality_rules, repeated_passages,
 from qcgrade.llm.work import free_name, small_batches, stored
 
 MIN_QUALITY = 0.5
+SURE_LANGUAGE = 0.9
 END_OF_DOCUMENT = 0
 
 
@@ -28,15 +29,19 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops texts without a letter, and fills in the language of those whose `lang` is null.
+    """Drops texts without a letter; fills in a null `lang`, and corrects one that the text contradicts.
 
+    A known `lang` changes only if at least nine tenths of the words are found to be in another.
     Texts in several languages or in one that was not learned stay. If no document has a
     language, there is nothing to learn from: all with a letter stay, their `lang` null.
     """
     small_batches(spark)
-    found = language_crf.language("text", language_crf.fit_language_model(docs))["label"]
-    known = F.coalesce(F.col("lang"), F.nullif(found, F.lit(language_crf.UNKNOWN)))
-    return docs.where(F.regexp_like("text", F.lit(r"\p{L}"))).withColumn("lang", known)
+    column = free_name(docs, "found_language")
+    found = docs.where(F.regexp_like("text", F.lit(r"\p{L}"))).withColumn(
+        column, language_crf.language("text", language_crf.fit_language_model(docs)))
+    label = F.nullif(F.col(column)["label"], F.lit(language_crf.UNKNOWN))
+    sure = F.when(F.col(column)["share"] >= SURE_LANGUAGE, label)
+    return found.withColumn("lang", F.coalesce(sure, "lang", label)).drop(column)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -59,10 +64,10 @@ def repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Packs the documents into sequences of 1024 tokens."""
+    """Packs the documents into sequences of 1024 tokens, each in one language."""
     small_batches(spark)
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(docs, vocabulary, END_OF_DOCUMENT, 1024)
+    return packing.pack(docs, vocabulary, END_OF_DOCUMENT, 1024, apart="lang")
 
 
 STAGES = [

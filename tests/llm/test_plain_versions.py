@@ -79,6 +79,24 @@ def test_language_stage_fills_in_missing_languages(spark):
     assert sorted(map(tuple, kept)) == sorted(rows + [(unknown[0][0], "one"), (unknown[1][0], "two")])
 
 
+def test_language_found_in_a_text_decides_where_it_is_packed(spark):
+    dice = random.Random(7)
+    text = lambda letters: " ".join("".join(dice.choices(letters, k=3)) for _ in range(60))  # made-up languages
+    rows = [(i, text("abcd"), "one") for i in range(40)] + [(i, text("wxyz"), "two") for i in range(40, 80)]
+    rows += [(80, text("abcd"), "two"), (81, text("wxyz") * 12, None)]  # one wrong and one missing language
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    pieces = corpus_pipeline.sequences(spark, corpus_pipeline.language(spark, docs, ""), "").collect()
+    assert {p.doc_id: p.lang for p in pieces} == {i: "one" if i < 40 or i == 80 else "two" for i in range(82)}
+    packed = {}
+    for p in pieces:
+        packed.setdefault(p.sequence_id, set()).add(p.lang)
+    assert all(len(languages) == 1 for languages in packed.values())
+    assert sorted(packed) == list(range(len(packed)))
+    for doc in {p.doc_id for p in pieces}:
+        own = [p for p in pieces if p.doc_id == doc]
+        assert sum(p.length for p in own) == own[0].doc_tokens
+
+
 def test_repeats_stage_drops_documents_of_which_nothing_is_left(spark):
     dice = random.Random(8)
     words = lambda n: " ".join("".join(dice.choices("abcdefgh", k=6)) for _ in range(n))
