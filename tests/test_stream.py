@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +74,30 @@ def test_batches_by_year(spark):
     lost = t.sample()
     t.results[-1] = (lost, None, *t.results[-1][2:])
     assert {r.ResultID: r.batch for r in replay.batches_by_year(t.build(spark)).collect()} == want | {lost: 1}
+
+
+def shuffle_files(spark) -> set[str]:
+    """Names of the shuffle files of this session's block manager."""
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {f.name for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_shuffle_files_of_stored_tables_go_at_once(spark):
+    before = shuffle_files(spark)
+    with sinks.shuffle_files_dropped(spark):
+        rows = sinks.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "counts")
+        assert spark.conf.get(sinks.SHUFFLE_CLEANUP) == "true"
+    deadline = time.time() + 20
+    while shuffle_files(spark) - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files(spark) - before
+    assert rows.count() == 7
+
+
+def test_batches_drop_their_shuffle_files(spark, smallest, monkeypatch):
+    seen = []
+    monkeypatch.setattr(review_stream, "process_batch",
+                        lambda batch, *_: seen.append(batch.sparkSession.conf.get(sinks.SHUFFLE_CLEANUP)))
+    tables = read_tables(spark, smallest)
+    replay.replay(spark, tables.results.withColumn("batch", F.lit(1)), tables, sinks.work_location(spark, "stream-test"))
+    assert seen == ["true"]
