@@ -189,6 +189,10 @@ class GradingRun:
         self.resolution = resolve.resolution_inputs(member_keys.join(results, "ResultID", "left_semi"), self.grades,
                                                     self.thresholds, self.hot_group_keys)
 
+    def store_timeline(self) -> None:
+        """Store the memberships of mixed groups, for callers that read several stages behind them."""
+        self.timeline_keys = materialized(self.timeline_keys, "timeline")
+
     def store_resolution(self) -> None:
         """Store what grades are resolved from, for callers that read several stages behind it."""
         self.resolution = materialized(self.resolution, "resolution")

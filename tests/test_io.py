@@ -164,3 +164,12 @@ def test_stage_exports_write_every_stage(spark, smallest):
     assert set(summary) == set(export_jobs.STAGES)
     assert summary["memberships"] == run.members.count()
     assert summary["resolved_grades"] == run.pending.count()
+
+
+def test_stages_read_stored_memberships_and_are_compressed(spark, smallest, tmp_path):
+    run = GradingRun.from_location(spark, smallest)
+    plan = export_jobs.STAGES["memberships"](run)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+    export_jobs.export_stages(spark, smallest, str(tmp_path / "out"), ("mixed_timeline",))
+    parts = [p.name for p in (tmp_path / "out").rglob("part-*")]
+    assert any(p.endswith(".csv.gz") for p in parts) and not any(p.endswith(".csv") for p in parts)
