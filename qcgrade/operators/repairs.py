@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 from qcgrade.sources.readers import SourceTables
+from qcgrade.sources.sinks import stored
 
 LOG_COLUMNS = ["table_name", "row_key", "column_name", "old_value", "new_value"]
 BEFORE = "_before_"
+BROADCAST_REPAIRS = 500_000  # most repaired references that every task gets whole; more are joined by shuffle
 
 
 def known_type(anomaly_type: Column, policy: GradingPolicy) -> Column:
@@ -23,14 +25,21 @@ def known_type(anomaly_type: Column, policy: GradingPolicy) -> Column:
     return F.coalesce(spelt[F.lower(F.trim(anomaly_type))], anomaly_type)
 
 
-def repaired_references(results: DataFrame, activities: DataFrame) -> DataFrame:
-    """`results` whose ActivityID, if no activity has it, is that of the one activity spelt alike."""
+def reference_repairs(results: DataFrame, activities: DataFrame) -> DataFrame:
+    """(_lost, _found): references of results to no activity, and the one activity spelt alike. Stored once."""
     alike = lambda c: F.lower(F.trim(c))
-    known = activities.select(F.col("ActivityID").alias("_known")).distinct()
+    known = activities.select(F.col("ActivityID").alias("_known"))
     lost = results.select("ActivityID").distinct().join(known, F.col("ActivityID") == F.col("_known"), "left_anti").dropna()
-    single = known.groupBy(alike("_known").alias("_alike")).agg(F.min("_known").alias("_found"), F.count(F.lit(1)).alias("_n"))
-    found = lost.withColumn("_alike", alike("ActivityID")).join(single.where("_n = 1"), "_alike").select(
-        F.col("ActivityID").alias("_lost"), "_found")
+    single = known.groupBy(alike("_known").alias("_alike")).agg(F.min("_known").alias("_found"), F.max("_known").alias("_last"))
+    found = lost.withColumn("_alike", alike("ActivityID")).join(single.where("_found = _last"), "_alike")
+    return stored(found.select(F.col("ActivityID").alias("_lost"), "_found"), "reference-repairs")
+
+
+def repaired_references(results: DataFrame, activities: DataFrame) -> DataFrame:
+    """`results` whose ActivityID, if no activity has it, is that of the one activity spelt alike."""
+    found = reference_repairs(results, activities)
+    if found.count() <= BROADCAST_REPAIRS:
+        found = F.broadcast(found)
     # Null references take the ResultID as shuffle key, so that they don't share one partition.
     same = (F.coalesce("ActivityID", "ResultID") == F.col("_lost")) & F.col("ActivityID").isNotNull()
     return results.join(found, same, "left").withColumn("ActivityID", F.coalesce("_found", "ActivityID")).select(

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from builders import Tables, day
 from compare import diff, duckdb_over
 from qcgrade.operators import repairs, trips
 from qcgrade.plans import regrade_jobs
+from qcgrade.plans.grading_run import GradingRun
 from qcgrade.plans.reference_sql import reference_sql
 from qcgrade.sources import sinks
-from qcgrade.sources.readers import read_table
+from qcgrade.sources.readers import read_table, read_tables
 
 
 def graded(folder: str, replaced: dict) -> dict:
@@ -115,3 +118,11 @@ def test_own_grades_change_only_to_review(spark, smallest):
     changed = regrade_jobs.documented_rules_regrade(spark, smallest).where("changed")
     own = read_table(spark, smallest, "results").where("AgencyPREC <> ''").select("ResultID")
     assert {r.documented_DQL for r in changed.join(own, "ResultID").select("documented_DQL").distinct().collect()} <= {"Anom"}
+
+
+def test_few_repaired_references_need_no_shuffle_of_the_results(spark, odd, monkeypatch):
+    tables = read_tables(spark, odd)
+    near = repairs.repaired_references(tables.results, tables.activities)
+    assert "hashpartitioning" not in near._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(repairs, "BROADCAST_REPAIRS", -1)
+    assert not diff(near.collect(), repairs.repaired_references(tables.results, tables.activities).collect())
