@@ -28,7 +28,7 @@ def pending_results(results: DataFrame, policy: GradingPolicy = DEFAULT_POLICY)
     return results.where(is_pending(F.col("RsltStatus"), policy))
 
 
-def _same_activity(df: DataFrame, other: DataFrame, column: str) -> Column:
+def same_activity(df: DataFrame, other: DataFrame, column: str) -> Column:
     """Whether `column` of `other` is the ActivityID of `df`, as a condition of a left join.
 
     Null ActivityIDs take the (unique) ResultID as shuffle key, so that they don't pile
@@ -40,7 +40,7 @@ def _same_activity(df: DataFrame, other: DataFrame, column: str) -> Column:
 def attach_activity(df: DataFrame, activities: DataFrame, columns: list[str]) -> DataFrame:
     """`df` with the given columns of the activity whose ActivityID matches exactly; no match gives nulls."""
     act = activities.select(F.col("ActivityID").alias("_act_id"), *[F.col(c) for c in columns])
-    return df.join(act, _same_activity(df, act, "_act_id"), "left").drop("_act_id")
+    return df.join(act, same_activity(df, act, "_act_id"), "left").drop("_act_id")
 
 
 def results_with_activity(pending: DataFrame, activities: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def memberships(res_act: DataFrame, activity_groups: DataFrame,
     placed in the pool group. Repeated junction rows repeat the membership.
     """
     links = activity_groups.select(F.col("ActivityID").alias("_grp_act_id"), F.col("ActGrpID").alias("_grp_id"))
-    return res_act.join(links, _same_activity(res_act, links, "_grp_act_id"), "left").select(
+    return res_act.join(links, same_activity(res_act, links, "_grp_act_id"), "left").select(
         *[F.col(c) for c in MEMBERSHIP_COLUMNS if c != "ActGrpID"],
         F.coalesce(F.col("_grp_id"), F.lit(policy.pool_group)).alias("ActGrpID"),
     )
@@ -74,12 +74,13 @@ def membership_keys(res_act: DataFrame, activity_groups: DataFrame,
 
     One row per (ResultID, ActGrpID); the other columns depend on the result alone.
     The junction rows are counted before they meet the results, so the memberships
-    themselves are never shuffled to find their repeats.
+    themselves are never shuffled to find their repeats. They are dealt out by activity,
+    which serves the count and the join alike.
     """
-    links = activity_groups.groupBy(
+    links = activity_groups.select(
         F.col("ActivityID").alias("_grp_act_id"), F.coalesce("ActGrpID", F.lit(policy.pool_group)).alias("_grp_id")
-    ).agg(F.count(F.lit(1)).alias("_links"))
-    return res_act.join(links, _same_activity(res_act, links, "_grp_act_id"), "left").select(
+    ).repartition("_grp_act_id").groupBy("_grp_act_id", "_grp_id").agg(F.count(F.lit(1)).alias("_links"))
+    return res_act.join(links, same_activity(res_act, links, "_grp_act_id"), "left").select(
         "ResultID", F.coalesce("_grp_id", F.lit(policy.pool_group)).alias("ActGrpID"), "CharID", "SubID", "ActivityID",
         "ActivityType", "StartDateTime", "AgencyPREC", F.coalesce("_links", F.lit(1)).cast("bigint").alias("mn"),
     )

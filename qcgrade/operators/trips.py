@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from qcgrade.operators.enrich import same_activity
 from qcgrade.operators.ordering import positioned
 from qcgrade.sources.sinks import stored
 
@@ -57,6 +58,25 @@ def proposed_trips(activities: DataFrame, activity_groups: DataFrame) -> DataFra
         "ActivityID", F.coalesce("trip", "own_trip").alias("trip"))
 
 
+def with_trips(member_keys: DataFrame, trips: DataFrame) -> DataFrame:
+    """Distinct memberships with `trips`: the proposed groups of their activity and how often each was proposed.
+
+    `trips` is null where none is proposed. The memberships must still be dealt out by activity
+    (see `enrich.membership_keys`); then they aren't shuffled for this.
+    """
+    counted = trips.groupBy("ActivityID", "trip").agg(F.count(F.lit(1)).alias("n"))
+    per_activity = counted.groupBy(F.col("ActivityID").alias("_trip_act_id")).agg(
+        F.collect_list(F.struct(F.col("trip").alias("ActGrpID"), F.col("n").alias("mn"))).alias("trips"))
+    return member_keys.join(per_activity, same_activity(member_keys, per_activity, "_trip_act_id"), "left").drop("_trip_act_id")
+
+
+def trip_memberships(placed: DataFrame) -> DataFrame:
+    """The memberships after the proposed links: linked activities leave the pool for their trip."""
+    own = F.array(F.struct("ActGrpID", "mn"))
+    rest = [c for c in placed.columns if c not in ("ActGrpID", "mn", "trips")]
+    return placed.select(*rest, F.inline(F.coalesce("trips", own)))
+
+
 def completed_groups(activity_groups: DataFrame, trips: DataFrame) -> DataFrame:
     """`activity_groups` with the proposed links; linked activities lose their rows without a group."""
     empty = (activity_groups["ActivityID"] == trips["ActivityID"]) & activity_groups["ActGrpID"].isNull()

@@ -7,8 +7,6 @@ they are.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from qcgrade.operators import anomalies as an
@@ -73,12 +71,16 @@ def link_trips_and_regrade(spark: SparkSession, input_location: str, output_loca
     """Publish activity_groups completed with proposed trips; compare grades with and without them."""
     tables = read_tables(spark, input_location)
     proposed = sinks.stored(trips.proposed_trips(tables.activities, tables.activity_groups), "proposed-trips")
-    version = sinks.publish_parquet(trips.completed_groups(tables.activity_groups, proposed), output_location)
-    completed = replace(tables, activity_groups=sinks.read_published_parquet(spark, output_location, version))
-    run = GradingRun(tables)
-    graded = run.review.select("ResultID", "ActivityID", F.col("final_DQL").alias("pool_DQL"))
-    linked = graded.join(_final(GradingRun(completed), "trip_DQL"), "ResultID").join(proposed, "ActivityID", "left")
-    return linked.select("ResultID", "trip", "pool_DQL", "trip_DQL", _differs("pool_DQL", "trip_DQL").alias("changed"))
+    sinks.publish_parquet(trips.completed_groups(tables.activity_groups, proposed), output_location)
+    run, completed = GradingRun(tables), GradingRun(tables)
+    keys = enrich.membership_keys(run.res_act, tables.activity_groups, run.policy)
+    placed = sinks.stored(trips.with_trips(keys, proposed), "trip-memberships")
+    run.member_keys, completed.member_keys = placed.drop("trips"), trips.trip_memberships(placed)
+    linked = placed.where("trips IS NOT NULL").select("ResultID", "trips").distinct().select(
+        "ResultID", F.explode("trips").alias("_trip")).select(
+        "ResultID", F.col("_trip.ActGrpID").alias("trip"), F.explode(F.sequence(F.lit(1), F.col("_trip.mn"))).alias("_copy"))
+    graded = _final(run, "pool_DQL").join(_final(completed, "trip_DQL"), "ResultID").join(linked, "ResultID", "left")
+    return graded.select("ResultID", "trip", "pool_DQL", "trip_DQL", _differs("pool_DQL", "trip_DQL").alias("changed"))
 
 
 def ungrouped_trip_regrade(spark: SparkSession, location: str) -> DataFrame:

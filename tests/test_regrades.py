@@ -126,3 +126,13 @@ def test_few_repaired_references_need_no_shuffle_of_the_results(spark, odd, monk
     assert "hashpartitioning" not in near._jdf.queryExecution().executedPlan().toString()
     monkeypatch.setattr(repairs, "BROADCAST_REPAIRS", -1)
     assert not diff(near.collect(), repairs.repaired_references(tables.results, tables.activities).collect())
+
+
+def test_trip_memberships_equal_those_of_the_completed_groups(spark, smallest):
+    tables = read_tables(spark, smallest)
+    proposed = sinks.stored(trips.proposed_trips(tables.activities, tables.activity_groups), "proposed")
+    keys = GradingRun(tables, materialize=False).member_keys
+    moved = trips.trip_memberships(trips.with_trips(keys, proposed))
+    completed = replace(tables, activity_groups=trips.completed_groups(tables.activity_groups, proposed))
+    want = GradingRun(completed, materialize=False).member_keys
+    assert not diff(moved.select(*want.columns).collect(), want.collect())
