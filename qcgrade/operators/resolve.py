@@ -64,7 +64,8 @@ def resolution_inputs(member_keys: DataFrame, grades: DataFrame, thresholds: Dat
     The memberships meet their group keys once, for group grades and spread grades alike.
     Every pending result has a membership, and its other columns are the same in all of
     them. `mixed` tells whether one of its group keys is mixed; `spread_set` is null
-    for results that no spread grade covers.
+    for results that no spread grade covers. Results that keep their own grade have an empty
+    `grade_list`, as no group grade counts for them.
     """
     own = ["AgencyPREC", *ACTIVITY_COLUMNS]
     members = member_keys.select("ResultID", *GROUP_KEY, *own, F.col("mn").alias("_mn"))
@@ -74,7 +75,8 @@ def resolution_inputs(member_keys: DataFrame, grades: DataFrame, thresholds: Dat
     )
     covering = F.filter("ranges", lambda x: covers(F.col("StartDateTime"), x["lo"], x["hi"]))
     taken = F.when(F.size(covering) > 0, F.transform(covering, lambda x: x["spread_grade"]))
-    rows = joined.select("ResultID", *own, "_mn", scaled.alias("_grades"), taken.alias("_taken"),
+    needed = F.when(~has_own_grade(F.col("AgencyPREC")), scaled)
+    rows = joined.select("ResultID", *own, "_mn", needed.alias("_grades"), taken.alias("_taken"),
                          F.col("ranges").isNotNull().alias("mixed"))
     per_result = rows.groupBy("ResultID").agg(
         *[F.max(c).alias(c) for c in own],
