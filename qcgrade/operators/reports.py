@@ -42,10 +42,10 @@ def reconcile_counts(pending: DataFrame, review: DataFrame) -> DataFrame:
     )
 
 
-def graded_memberships(review: DataFrame, members: DataFrame) -> DataFrame:
+def graded_memberships(final: DataFrame, members: DataFrame) -> DataFrame:
     """Each membership with its result's final grade."""
     return members.select("ResultID", "ActGrpID", "CharID", "SubID", "ActivityID").join(
-        review.select("ResultID", "final_DQL"), "ResultID", "left"
+        final.select("ResultID", "final_DQL"), "ResultID", "left"
     )
 
 

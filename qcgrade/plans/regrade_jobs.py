@@ -17,7 +17,7 @@ from qcgrade.sources.readers import read_table, read_tables
 
 
 def _final(run: GradingRun, name: str) -> DataFrame:
-    return run.review.select("ResultID", F.col("final_DQL").alias(name))
+    return run.final.select("ResultID", F.col("final_DQL").alias(name))
 
 
 def _differs(a: str, b: str):

@@ -47,13 +47,13 @@ def reconcile_counts(spark: SparkSession, location: str) -> DataFrame:
 def graded_memberships(spark: SparkSession, location: str) -> DataFrame:
     """Each membership with its result's final grade."""
     run = _run(spark, location)
-    return reports.graded_memberships(run.review, run.member_rows)
+    return reports.graded_memberships(run.final, run.member_rows)
 
 
 def group_grade_rollup(spark: SparkSession, location: str) -> DataFrame:
     """Per activity group: its submission and memberships per final grade."""
     run = _run(spark, location)
-    return reports.group_grade_rollup(reports.graded_memberships(run.review, run.member_rows), run.policy)
+    return reports.group_grade_rollup(reports.graded_memberships(run.final, run.member_rows), run.policy)
 
 
 def clean_groups(spark: SparkSession, location: str) -> DataFrame:
@@ -64,14 +64,14 @@ def clean_groups(spark: SparkSession, location: str) -> DataFrame:
 def clean_group_results(spark: SparkSession, location: str) -> DataFrame:
     """Memberships of clean activity groups."""
     run = _run(spark, location)
-    rollup = reports.group_grade_rollup(reports.graded_memberships(run.review, run.member_rows), run.policy)
+    rollup = reports.group_grade_rollup(reports.graded_memberships(run.final, run.member_rows), run.policy)
     return reports.clean_group_results(reports.clean_groups(rollup), run.member_rows, run.hot_groups)
 
 
 def submission_review_rate(spark: SparkSession, location: str) -> DataFrame:
     """Per submission: memberships per final grade and percentage sent to review."""
     run = _run(spark, location)
-    return reports.submission_review_rate(reports.graded_memberships(run.review, run.member_rows), run.policy)
+    return reports.submission_review_rate(reports.graded_memberships(run.final, run.member_rows), run.policy)
 
 
 # -- review queue ----------------------------------------------------------------
@@ -337,7 +337,7 @@ def hidden_anomaly_results(spark: SparkSession, location: str) -> DataFrame:
         F.count_if(code.isin(*REVIEW_TRIGGER_CODES)).cast("bigint").alias("known_flags"),
         F.count_if(code.isNull()).cast("bigint").alias("unknown_flags"),
     ).where((F.col("known_flags") > 0) & (F.col("unknown_flags") > 0))
-    return per_result.join(run.review.select("ResultID", "final_DQL"), "ResultID", "inner")
+    return per_result.join(run.final, "ResultID", "inner")
 
 
 def submission_percentile_anomalies(spark: SparkSession, location: str) -> DataFrame:

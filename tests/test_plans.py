@@ -55,3 +55,8 @@ def test_review_table_reads_results_and_memberships_once(spark, smallest):
     read = [line for line in plan.splitlines() if "Relation [" in line]
     assert sum(",RsltQual#" in line for line in read) == 1
     assert sum(",mn#" in line and ",copies#" not in line for line in read) == 1
+
+
+def test_membership_reports_take_grades_without_reading_results_again(spark, smallest):
+    plan = report_queries.group_grade_rollup(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Relation [" in line and ",RsltQual#" in line]
