@@ -17,8 +17,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from qcgrade.functions.columns import is_pending
 from qcgrade.operators import audits, profile, reports
 from qcgrade.plans.grading_run import GradingRun
+from qcgrade.policy import DEFAULT_POLICY, GradingPolicy
 from qcgrade.sources import sinks
 from qcgrade.sources.schemas import REVIEW_SCHEMA
 
@@ -96,7 +98,7 @@ def export_review(spark: SparkSession, location: str) -> DataFrame:
 def export_review_reports(spark: SparkSession, input_location: str, output_location: str) -> dict[str, str]:
     """Publish the submission review rates and the memberships of clean groups as CSV."""
     run = GradingRun.from_location(spark, input_location)
-    graded = sinks.stored(reports.graded_memberships(run.review, run.member_rows), "graded_memberships")
+    graded = sinks.stored(reports.graded_memberships(run.final, run.member_rows), "graded_memberships")
     rates = reports.submission_review_rate(graded, run.policy)
     clean = reports.clean_group_results(reports.clean_groups(reports.group_grade_rollup(graded, run.policy)),
                                         run.member_rows, run.hot_groups)
@@ -114,17 +116,20 @@ def review_reports_export(spark: SparkSession, location: str) -> DataFrame:
     return sinks.read_published_csv(spark, f"{output}/submission_review_rate", REVIEW_RATE_SCHEMA)
 
 
-def write_back_plan(results: DataFrame, review: DataFrame) -> DataFrame:
+def write_back_plan(results: DataFrame, final: DataFrame, policy: GradingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Every results row with its stored DQL before and after merging accepted grades.
 
     A pending result whose final grade is exactly A, B, C or E takes that
     grade; every other row keeps its stored value, so results under review,
-    without a usable grade or not pending are untouched.
+    without a usable grade or not pending are untouched. Only pending results
+    meet the grades; the others are copied without being shuffled.
     """
-    accepted = review.where(F.col("final_DQL").isin(*WRITE_BACK_GRADES)).select(
+    accepted = final.where(F.col("final_DQL").isin(*WRITE_BACK_GRADES)).select(
         "ResultID", F.col("final_DQL").alias("_accepted")
     )
-    joined = results.join(accepted, "ResultID", "left")
+    pending = F.coalesce(is_pending(F.col("RsltStatus"), policy), F.lit(False))
+    joined = results.where(pending).join(accepted, "ResultID", "left").unionByName(
+        results.where(~pending).withColumn("_accepted", F.lit(None).cast("string")))
     updated = F.col("_accepted").isNotNull()
     return joined.withColumns(
         {
@@ -147,7 +152,7 @@ def write_back_job(spark: SparkSession, input_location: str, output_location: st
     """
     run = GradingRun.from_location(spark, input_location)
     results = run.tables.results
-    plan = sinks.stored(write_back_plan(results, run.review), "write_back_plan")
+    plan = sinks.stored(write_back_plan(results, run.final, run.policy), "write_back_plan")
     merged = plan.withColumn("StoredDQL", F.col("new_StoredDQL"))
     sinks.publish_parquet(merged.select(*results.columns), output_location)
     return plan.select(*WRITE_BACK_COLUMNS)

@@ -173,3 +173,12 @@ def test_stages_read_stored_memberships_and_are_compressed(spark, smallest, tmp_
     export_jobs.export_stages(spark, smallest, str(tmp_path / "out"), ("mixed_timeline",))
     parts = [p.name for p in (tmp_path / "out").rglob("part-*")]
     assert any(p.endswith(".csv.gz") for p in parts) and not any(p.endswith(".csv") for p in parts)
+
+
+def test_write_back_joins_pending_results_only(spark):
+    results = spark.createDataFrame([("R1", "preliminary", None), ("R2", "Final", "B"), ("R3", None, "C")],
+                                    "ResultID string, RsltStatus string, StoredDQL string")
+    final = spark.createDataFrame([("R1", "A"), ("R2", "A"), ("R3", "A")], "ResultID string, final_DQL string")
+    rows = export_jobs.write_back_plan(results, final).select(*export_jobs.WRITE_BACK_COLUMNS).collect()
+    assert sorted(tuple(r) for r in rows) == [
+        ("R1", "preliminary", None, "A", True), ("R2", "Final", "B", "B", False), ("R3", None, "C", "C", False)]
