@@ -65,7 +65,8 @@ def resolution_inputs(member_keys: DataFrame, grades: DataFrame, thresholds: Dat
     Every pending result has a membership, and its other columns are the same in all of
     them. `mixed` tells whether one of its group keys is mixed; `spread_set` is null
     for results that no spread grade covers. Results that keep their own grade have an empty
-    `grade_list`, as no group grade counts for them.
+    `grade_list`, as no group grade counts for them. Few results have several rows to combine, so
+    rows are dealt out by result as they are: lists begun before the shuffle would only make it larger.
     """
     own = ["AgencyPREC", *ACTIVITY_COLUMNS]
     members = member_keys.select("ResultID", *GROUP_KEY, *own, F.col("mn").alias("_mn"))
@@ -78,7 +79,7 @@ def resolution_inputs(member_keys: DataFrame, grades: DataFrame, thresholds: Dat
     needed = F.when(~has_own_grade(F.col("AgencyPREC")), scaled)
     rows = joined.select("ResultID", *own, "_mn", needed.alias("_grades"), taken.alias("_taken"),
                          F.col("ranges").isNotNull().alias("mixed"))
-    per_result = rows.groupBy("ResultID").agg(
+    per_result = rows.repartition("ResultID").groupBy("ResultID").agg(
         *[F.max(c).alias(c) for c in own],
         F.sum("_mn").cast("bigint").alias("k"),
         F.flatten(F.collect_list("_grades")).alias("grade_list"),

@@ -57,6 +57,13 @@ def test_review_table_reads_results_and_memberships_once(spark, smallest):
     assert sum(",mn#" in line and ",copies#" not in line for line in read) == 1
 
 
+def test_grades_of_a_result_are_collected_after_the_shuffle(spark, smallest):
+    lines = _plan(report_queries.spread_gap_results(spark, smallest)).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange hashpartitioning(ResultID#" in line]
+    assert shuffled
+    assert not [line for line in shuffled if "Aggregate" in line]
+
+
 def test_membership_reports_take_grades_without_reading_results_again(spark, smallest):
     plan = report_queries.group_grade_rollup(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Relation [" in line and ",RsltQual#" in line]
